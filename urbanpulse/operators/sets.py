@@ -1,0 +1,8 @@
+"""Set operations."""
+
+from pyspark.sql import DataFrame
+
+
+def unique_rows(df: DataFrame, *cols: str) -> DataFrame:
+    """Distinct rows over the given columns (all columns when none are given)."""
+    return (df.select(*cols) if cols else df).distinct()
