@@ -5,10 +5,11 @@ import pytest
 from tests.oracle import compare, duck
 from urbanpulse import jobs
 from urbanpulse.plans import accidents, arrivals, docks, feeds
+from urbanpulse.sources import ingest
 
 
 def _pairs():
-    for module in (docks, arrivals, accidents, feeds):
+    for module in (docks, arrivals, accidents, feeds, ingest):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()

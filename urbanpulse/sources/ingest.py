@@ -158,3 +158,56 @@ def ingest_accident_reports(lines: DataFrame, on_bad: str = "quarantine",
                          ((F.size(p) >= 11) & date.isNotNull()).alias("_ok"))
     typed = [F.col(c) for c in ["source_file", "line_no", *ACCIDENT_FIELDS]]
     return _split(parsed, F.col("_ok"), typed, on_bad, "accident")
+
+
+# Reference SQL (DuckDB dialect) for the three ingest jobs over stored feed-line tables:
+# the typed rows each keeps, written with independent text functions.
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+_CLOCK = "'([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+_DMY = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
+
+INGEST_DOCK_FEED_SQL = f"""
+WITH p AS (SELECT source_file, line_no, string_split(line, ';') AS f FROM dock_feed_lines),
+t AS (SELECT source_file, line_no, len(f) AS nf, f[1] AS s, f[2] AS name, f[3] AS lon,
+             f[4] AS lat, f[5] AS x, f[6] AS b, f[7] AS d FROM p)
+SELECT source_file, line_no, CAST(s AS INTEGER) AS status, name,
+       CAST(lon AS DOUBLE) AS longitude, CAST(lat AS DOUBLE) AS latitude,
+       strptime(x, '%d-%m-%Y %H:%M:%S') AS ts, CAST(b AS INTEGER) AS bikes_available,
+       CAST(d AS INTEGER) AS docks_available
+FROM t
+WHERE nf >= 7
+  AND regexp_full_match(s, {_INT}) AND TRY_CAST(s AS INTEGER) IS NOT NULL
+  AND regexp_full_match(b, {_INT}) AND TRY_CAST(b AS INTEGER) IS NOT NULL
+  AND regexp_full_match(d, {_INT}) AND TRY_CAST(d AS INTEGER) IS NOT NULL
+  AND regexp_full_match(lon, {_DEC}) AND regexp_full_match(lat, {_DEC})
+  AND regexp_full_match(x, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} {_CLOCK[1:-1]}')
+  AND try_strptime(x, '%d-%m-%Y %H:%M:%S') IS NOT NULL"""
+
+INGEST_ARRIVAL_FEED_SQL = f"""
+WITH p AS (SELECT source_file, line_no, string_split(line, ';') AS f FROM arrival_feed_lines)
+SELECT source_file AS feed_file, line_no, CAST(f[1] AS BIGINT) AS station_number,
+       f[2] AS station_name, f[3] AS direction, f[4] AS day_of_week,
+       CAST(strptime(f[5], '%d/%m/%Y') AS DATE) AS service_date, f[6] AS query_time,
+       f[7] AS scheduled_time, CASE WHEN f[8] = '' THEN NULL ELSE f[8] END AS expected_time
+FROM p
+WHERE len(f) >= 8
+  AND regexp_full_match(f[1], {_INT}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[5], {_DMY}) AND try_strptime(f[5], '%d/%m/%Y') IS NOT NULL
+  AND regexp_full_match(f[6], {_CLOCK}) AND regexp_full_match(f[7], {_CLOCK})
+  AND (f[8] = '' OR regexp_full_match(f[8], {_CLOCK}))"""
+
+INGEST_ACCIDENT_REPORTS_SQL = f"""
+WITH h AS (SELECT line FROM accident_feed_lines WHERE line_no = 1
+           ORDER BY source_file LIMIT 1),
+p AS (SELECT source_file, line_no, string_split(line, ';') AS f FROM accident_feed_lines
+      WHERE line IS DISTINCT FROM (SELECT line FROM h))
+SELECT source_file, line_no, f[1] AS case_id,
+       CAST(strptime(f[2], '%d/%m/%Y') AS DATE) AS accident_date, f[3] AS accident_time,
+       f[4] AS street, f[5] AS street_number, f[6] AS district, f[7] AS accident_type,
+       f[8] AS weather, f[9] AS vehicle_type, f[10] AS person_type, f[11] AS age_range,
+       CASE WHEN len(f) >= 12 THEN f[12] END AS sex,
+       CASE WHEN len(f) >= 13 THEN f[13] END AS injury_severity
+FROM p
+WHERE len(f) >= 11 AND regexp_full_match(f[2], {_DMY})
+  AND try_strptime(f[2], '%d/%m/%Y') IS NOT NULL"""
