@@ -42,3 +42,11 @@ def test_run_outs_use_equi_joins_not_whole_station_windows(spark, data_root):
     text = plan(df)
     assert "Window" not in text
     assert "LeftAnti" in text
+
+
+def test_line_numbering_does_not_shuffle_lines(spark, tmp_path):
+    from urbanpulse.sources import read_lines
+
+    (tmp_path / "a.txt").write_text("x\ny\n")
+    text = plan(read_lines(spark, str(tmp_path)))
+    assert "BroadcastExchange" in text

@@ -53,6 +53,7 @@ def dock_hourly_mean_all_days(spark, d): return docks.dock_hourly_mean_all_days(
 def dock_station_daily_profile(spark, d): return docks.dock_station_daily_profile(_readings(spark, d))
 def dock_feed_quality(spark, d): return docks.dock_feed_quality(_readings(spark, d))
 def dock_station_moves(spark, d): return docks.dock_station_moves(_readings(spark, d))
+def dock_availability_by_hour(spark, d): return docks.dock_availability_by_hour(_readings(spark, d))
 
 
 def dock_best_station(spark, d):
@@ -89,6 +90,7 @@ def arrival_delay_by_stop_hour(spark, d): return arr.arrival_delay_by_stop_hour(
 def arrival_duplicate_polls(spark, d): return arr.arrival_duplicate_polls(_polls(spark, d))
 def arrival_feed_quality(spark, d): return arr.arrival_feed_quality(_polls(spark, d))
 def arrival_stop_names(spark, d): return arr.arrival_stop_names(_polls(spark, d))
+def arrival_headways(spark, d): return arr.arrival_headways(_polls(spark, d))
 def arrival_report(spark, d): return reports.arrival_report(_polls(spark, d))
 
 
@@ -106,6 +108,7 @@ def accident_cases_by_district(spark, d): return acc.accident_cases_by_district(
 def accident_street_variants(spark, d): return acc.accident_street_variants(_persons(spark, d))
 def accident_top_streets(spark, d): return acc.accident_top_streets(_persons(spark, d))
 def accident_street_count_approx(spark, d): return acc.accident_street_count_approx(_persons(spark, d))
+def accidents_by_vehicle_severity(spark, d): return acc.accidents_by_vehicle_severity(_persons(spark, d))
 
 
 # --- raw feeds ----------------------------------------------------------------------------------

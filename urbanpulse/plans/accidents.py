@@ -184,3 +184,13 @@ def report_ranking(report: DataFrame, name: str) -> DataFrame:
     value = F.col("value").cast("int") if name == "month" else F.col("value")
     return (rows.select(value.alias(key), "n")
             .orderBy(*by_measure_order("n", [key])))
+
+
+def accidents_by_vehicle_severity(accidents: DataFrame) -> DataFrame:
+    """``vehicle_type, injury_severity, n``: person rows per vehicle and severity code."""
+    return count_by(accidents, "vehicle_type", "injury_severity")
+
+
+ACCIDENTS_BY_VEHICLE_SEVERITY_SQL = """
+SELECT vehicle_type, injury_severity, count(*) AS n FROM accident_persons
+GROUP BY vehicle_type, injury_severity"""

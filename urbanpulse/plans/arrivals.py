@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from urbanpulse.functions.time import clock_seconds, file_date, wrapped_delay_s
 from urbanpulse.operators.aggregates import count_by, count_rows, row_copies, unique_values_by
@@ -264,3 +264,31 @@ def arrival_stop_names(polls: DataFrame) -> DataFrame:
 ARRIVAL_STOP_NAMES_SQL = """
 SELECT station_number, station_name, count(*) AS n FROM arrival_polls
 GROUP BY station_number, station_name"""
+
+
+def arrival_headways(polls: DataFrame) -> DataFrame:
+    """``station_number, day_of_week, n_times, avg_headway_s, max_headway_s``.
+
+    Service frequency from the timetable: the gaps between consecutive
+    distinct scheduled times of a stop and weekday (within the day, no wrap).
+    A stop and weekday has at most 86,400 distinct times, so each window
+    partition is bounded whatever the input size.
+    """
+    times = (polls.select("station_number", "day_of_week",
+                          clock_seconds("scheduled_time").alias("s"))
+             .where(F.col("s").isNotNull()).distinct())
+    w = Window.partitionBy("station_number", "day_of_week").orderBy("s")
+    gaps = times.withColumn("gap", F.col("s") - F.lag("s").over(w))
+    return gaps.groupBy("station_number", "day_of_week").agg(
+        F.count(F.lit(1)).alias("n_times"), F.avg("gap").alias("avg_headway_s"),
+        F.max("gap").alias("max_headway_s"))
+
+
+ARRIVAL_HEADWAYS_SQL = f"""
+WITH t AS (SELECT DISTINCT station_number, day_of_week, {_secs_sql('scheduled_time')} AS s
+           FROM arrival_polls),
+g AS (SELECT *, s - lag(s) OVER (PARTITION BY station_number, day_of_week ORDER BY s) AS gap
+      FROM t)
+SELECT station_number, day_of_week, count(*) AS n_times, avg(gap) AS avg_headway_s,
+       max(gap) AS max_headway_s
+FROM g GROUP BY station_number, day_of_week"""

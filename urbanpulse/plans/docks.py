@@ -502,3 +502,24 @@ SELECT name, count(*) AS n_positions
 FROM (SELECT DISTINCT name, longitude, latitude FROM dock_readings
       WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
 GROUP BY name HAVING count(*) > 1"""
+
+
+def dock_availability_by_hour(readings: DataFrame) -> DataFrame:
+    """``name, hour, n_operative, empty_share, full_share`` over all days.
+
+    The share of a station's operative readings in each hour of day that had
+    no bike or no free dock: where and when rebalancing is needed.  Readings
+    with NULL counts count as operative but as neither empty nor full.
+    """
+    rows = readings.where(operative())
+    return rows.groupBy("name", F.hour("ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_operative"),
+        (F.count_if(F.col("bikes_available") == 0) / F.count(F.lit(1))).alias("empty_share"),
+        (F.count_if(F.col("docks_available") == 0) / F.count(F.lit(1))).alias("full_share"))
+
+
+DOCK_AVAILABILITY_BY_HOUR_SQL = """
+SELECT name, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_operative,
+       count(*) FILTER (WHERE bikes_available = 0) / count(*) AS empty_share,
+       count(*) FILTER (WHERE docks_available = 0) / count(*) AS full_share
+FROM dock_readings WHERE status = 0 GROUP BY name, hour(ts)"""
