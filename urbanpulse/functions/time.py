@@ -31,13 +31,15 @@ def clock_seconds(t: Column | str) -> Column:
     """Seconds since midnight of an ``HH:mm:ss`` text on a 24-hour clock.
 
     NULL for NULL or malformed text, so such rows fall out of comparisons
-    instead of failing the job.
+    instead of failing the job.  Fixed-position substrings keep this in
+    generated code without building arrays per row.
     """
-    parts = F.split(_col(t), ":", -1)
-    h = F.get(parts, 0).try_cast("int")
-    m = F.get(parts, 1).try_cast("int")
-    s = F.get(parts, 2).try_cast("int")
-    return F.when(F.size(parts) == 3, h * 3600 + m * 60 + s)
+    c = _col(t)
+    shaped = (F.length(c) == 8) & (F.substring(c, 3, 1) == ":") & (F.substring(c, 6, 1) == ":")
+    h = F.substring(c, 1, 2).try_cast("int")
+    m = F.substring(c, 4, 2).try_cast("int")
+    s = F.substring(c, 7, 2).try_cast("int")
+    return F.when(shaped, h * 3600 + m * 60 + s)
 
 
 def wrapped_delay_s(expected: Column | str, scheduled: Column | str) -> Column:
