@@ -145,3 +145,17 @@ def test_accident_rankings(persons):
     assert report[("month", "1")] == 3 and report[("weather", None)] == 1
     for name, _ in acc.REPORT_KEYS:
         assert sum(n for (k, _), n in report.items() if k == name) == 5
+
+
+def test_reports_share_one_pass(spark, readings, probes):
+    from urbanpulse.plans import reports
+
+    station = {(r.section, r.key): r.value
+               for r in reports.dock_station_report(readings, "Quay").collect()}
+    assert station[("reading_count", None)] == 12 and station[("station_count", None)] == 3
+    assert station[("mean_bikes", "Quay")] == 20 / 3 and station[("mean_docks", "Quay")] == 7 / 3
+    day = reports.dock_day_report(readings, probes).collect()
+    run_outs = sorted(r.detail for r in day if r.section == "run_out")
+    assert len(run_outs) == 4 and run_outs[0].endswith("00:03:00")
+    best = {(r.detail[11:16], r.key) for r in day if r.section == "best_station"}
+    assert best == {("06:03", "Park"), ("08:58", "Quay")}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from urbanpulse.plans import accidents as acc
 from urbanpulse.plans import arrivals as arr
 from urbanpulse.plans import docks
+from urbanpulse.session import cut_lineage
 
 _LONG = ["section", "key", "detail", "value"]
 
@@ -38,13 +39,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def dock_station_report(readings: DataFrame, station: str = docks.DEFAULT_STATION) -> DataFrame:
     """Reading count, station count, station list, stations by longitude and one station's means.
 
-    All sections derive from one per-(name, longitude) aggregate, so the feed
-    is scanned and shuffled once.
+    All sections derive from one per-(name, longitude) aggregate, written once
+    to the checkpoint folder, so the feed is scanned and shuffled once.
     """
-    g = readings.groupBy("name", "longitude").agg(
+    g = cut_lineage(readings.groupBy("name", "longitude").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("bikes_available").alias("sb"), F.count("bikes_available").alias("cb"),
-        F.sum("docks_available").alias("sd"), F.count("docks_available").alias("cd"))
+        F.sum("docks_available").alias("sd"), F.count("docks_available").alias("cd")))
     per_name = g.groupBy("name").agg(F.sum("sb").alias("sb"), F.sum("cb").alias("cb"),
                                      F.sum("sd").alias("sd"), F.sum("cd").alias("cd"))
     one = per_name.where(F.col("name") == station)
@@ -61,15 +62,21 @@ def dock_station_report(readings: DataFrame, station: str = docks.DEFAULT_STATIO
 
 def dock_day_report(readings: DataFrame, probes: DataFrame,
                     day: dt.date | str = docks.DEFAULT_DAY) -> DataFrame:
-    """Empty counts, daily totals, hourly means, run-outs and best stations for one day."""
+    """Empty counts, daily totals, hourly means, run-outs and best stations for one day.
+
+    The day's operative readings feed four sections; they are written once to
+    the checkpoint folder, so the feed is scanned twice in all (once for the
+    whole-feed empty counts).
+    """
+    day_rows = cut_lineage(docks.dock_operative_day_readings(readings, day))
     return _union([
         _section(docks.dock_empty_readings(readings), "empty_readings", key="name", value="n"),
-        _section(docks.dock_daily_total(readings, day), "daily_total", key="name",
+        _section(docks.dock_daily_total(day_rows, day), "daily_total", key="name",
                  value="total_bikes"),
-        _section(docks.dock_hourly_mean(readings, day), "hourly_mean", key="name",
+        _section(docks.dock_hourly_mean(day_rows, day), "hourly_mean", key="name",
                  detail="hour", value="avg_bikes"),
-        _section(docks.dock_run_outs(readings, day), "run_out", key="name", detail="ts"),
-        _section(docks.dock_best_station(readings, probes, day), "best_station", key="name",
+        _section(docks.dock_run_outs(day_rows, day), "run_out", key="name", detail="ts"),
+        _section(docks.dock_best_station(day_rows, probes, day), "best_station", key="name",
                  detail="ts", value="bikes_available"),
     ])
 

@@ -74,3 +74,20 @@ def session_conf(spark: SparkSession, **values: str):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def cut_lineage(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from that copy.
+
+    Used where several outputs derive from one intermediate result, so the
+    input is scanned once and a lost executor only costs re-reading the
+    written copy.  Without a configured checkpoint folder the plan is
+    returned unchanged and recomputed per use.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
