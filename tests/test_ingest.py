@@ -52,7 +52,9 @@ def test_dock_ingest_drop_and_fail_modes(spark):
     lines = lines_df(spark, DOCK_LINES)
     dropped = ingest_dock_feed(lines, on_bad="drop")
     assert dropped.rejected is None and dropped.rows.count() == 3
-    with pytest.raises((CapturedException, PySparkException), match=r"invalid dock line f1.csv:(4|5|6|7|8|9|10|11|12|13)\b"):
+    # Tasks run in parallel, so any bad line may be the first one met.
+    bad_line = r"invalid dock line f1.csv:(4|5|6|7|8|9|10|11|12|13)\b"
+    with pytest.raises((CapturedException, PySparkException), match=bad_line):
         ingest_dock_feed(lines, on_bad="fail").rows.collect()
     good = lines_df(spark, DOCK_LINES[:3])
     assert ingest_dock_feed(good, on_bad="fail").rows.count() == 3

@@ -29,31 +29,104 @@ def _persons(spark: SparkSession, d: str) -> DataFrame:
 
 # --- docks ------------------------------------------------------------------------------------
 
-def dock_reading_count(spark, d): return docks.dock_reading_count(_readings(spark, d))
-def dock_station_count(spark, d): return docks.dock_station_count(_readings(spark, d))
-def dock_station_count_approx(spark, d): return docks.dock_station_count_approx(_readings(spark, d))
-def dock_station_names(spark, d): return docks.dock_station_names(_readings(spark, d))
-def dock_stations_by_longitude(spark, d): return docks.dock_stations_by_longitude(_readings(spark, d))
-def dock_station_mean_bikes(spark, d): return docks.dock_station_mean_bikes(_readings(spark, d))
-def dock_station_mean_docks(spark, d): return docks.dock_station_mean_docks(_readings(spark, d))
-def dock_empty_readings(spark, d): return docks.dock_empty_readings(_readings(spark, d))
-def dock_full_readings(spark, d): return docks.dock_full_readings(_readings(spark, d))
-def dock_top_empty_stations(spark, d): return docks.dock_top_empty_stations(_readings(spark, d))
-def dock_operative_day_readings(spark, d): return docks.dock_operative_day_readings(_readings(spark, d))
-def dock_daily_total(spark, d): return docks.dock_daily_total(_readings(spark, d))
-def dock_hourly_mean(spark, d): return docks.dock_hourly_mean(_readings(spark, d))
-def dock_run_outs(spark, d): return docks.dock_run_outs(_readings(spark, d))
-def dock_reading_gaps(spark, d): return docks.dock_reading_gaps(_readings(spark, d))
-def dock_unique_reading_count(spark, d): return docks.dock_unique_reading_count(_readings(spark, d))
-def dock_duplicate_readings(spark, d): return docks.dock_duplicate_readings(_readings(spark, d))
-def dock_run_outs_all_days(spark, d): return docks.dock_run_outs_all_days(_readings(spark, d))
-def dock_run_out_spells(spark, d): return docks.dock_run_out_spells(_readings(spark, d))
-def dock_leaders_all_scrapes(spark, d): return docks.dock_leaders_all_scrapes(_readings(spark, d))
-def dock_hourly_mean_all_days(spark, d): return docks.dock_hourly_mean_all_days(_readings(spark, d))
-def dock_station_daily_profile(spark, d): return docks.dock_station_daily_profile(_readings(spark, d))
-def dock_feed_quality(spark, d): return docks.dock_feed_quality(_readings(spark, d))
-def dock_station_moves(spark, d): return docks.dock_station_moves(_readings(spark, d))
-def dock_availability_by_hour(spark, d): return docks.dock_availability_by_hour(_readings(spark, d))
+def dock_reading_count(spark, d):
+    return docks.dock_reading_count(_readings(spark, d))
+
+
+def dock_station_count(spark, d):
+    return docks.dock_station_count(_readings(spark, d))
+
+
+def dock_station_count_approx(spark, d):
+    return docks.dock_station_count_approx(_readings(spark, d))
+
+
+def dock_station_names(spark, d):
+    return docks.dock_station_names(_readings(spark, d))
+
+
+def dock_stations_by_longitude(spark, d):
+    return docks.dock_stations_by_longitude(_readings(spark, d))
+
+
+def dock_station_mean_bikes(spark, d):
+    return docks.dock_station_mean_bikes(_readings(spark, d))
+
+
+def dock_station_mean_docks(spark, d):
+    return docks.dock_station_mean_docks(_readings(spark, d))
+
+
+def dock_empty_readings(spark, d):
+    return docks.dock_empty_readings(_readings(spark, d))
+
+
+def dock_full_readings(spark, d):
+    return docks.dock_full_readings(_readings(spark, d))
+
+
+def dock_top_empty_stations(spark, d):
+    return docks.dock_top_empty_stations(_readings(spark, d))
+
+
+def dock_operative_day_readings(spark, d):
+    return docks.dock_operative_day_readings(_readings(spark, d))
+
+
+def dock_daily_total(spark, d):
+    return docks.dock_daily_total(_readings(spark, d))
+
+
+def dock_hourly_mean(spark, d):
+    return docks.dock_hourly_mean(_readings(spark, d))
+
+
+def dock_run_outs(spark, d):
+    return docks.dock_run_outs(_readings(spark, d))
+
+
+def dock_reading_gaps(spark, d):
+    return docks.dock_reading_gaps(_readings(spark, d))
+
+
+def dock_unique_reading_count(spark, d):
+    return docks.dock_unique_reading_count(_readings(spark, d))
+
+
+def dock_duplicate_readings(spark, d):
+    return docks.dock_duplicate_readings(_readings(spark, d))
+
+
+def dock_run_outs_all_days(spark, d):
+    return docks.dock_run_outs_all_days(_readings(spark, d))
+
+
+def dock_run_out_spells(spark, d):
+    return docks.dock_run_out_spells(_readings(spark, d))
+
+
+def dock_leaders_all_scrapes(spark, d):
+    return docks.dock_leaders_all_scrapes(_readings(spark, d))
+
+
+def dock_hourly_mean_all_days(spark, d):
+    return docks.dock_hourly_mean_all_days(_readings(spark, d))
+
+
+def dock_station_daily_profile(spark, d):
+    return docks.dock_station_daily_profile(_readings(spark, d))
+
+
+def dock_feed_quality(spark, d):
+    return docks.dock_feed_quality(_readings(spark, d))
+
+
+def dock_station_moves(spark, d):
+    return docks.dock_station_moves(_readings(spark, d))
+
+
+def dock_availability_by_hour(spark, d):
+    return docks.dock_availability_by_hour(_readings(spark, d))
 
 
 def dock_best_station(spark, d):
@@ -68,7 +141,8 @@ def dock_readings_at_probes(spark, d):
     return docks.dock_readings_at_probes(_readings(spark, d), tables.probe_times(spark, d))
 
 
-def dock_station_report(spark, d): return reports.dock_station_report(_readings(spark, d))
+def dock_station_report(spark, d):
+    return reports.dock_station_report(_readings(spark, d))
 
 
 def dock_day_report(spark, d):
@@ -77,38 +151,120 @@ def dock_day_report(spark, d):
 
 # --- arrivals -----------------------------------------------------------------------------------
 
-def arrival_count(spark, d): return arr.arrival_count(_polls(spark, d))
-def arrival_service_days(spark, d): return arr.arrival_service_days(_polls(spark, d))
-def arrival_punctuality(spark, d): return arr.arrival_punctuality(_polls(spark, d))
-def arrival_timetable(spark, d): return arr.arrival_timetable(_polls(spark, d))
-def arrival_mean_wait(spark, d): return arr.arrival_mean_wait(_polls(spark, d))
-def arrival_service_days_by_stop(spark, d): return arr.arrival_service_days_by_stop(_polls(spark, d))
-def arrival_punctuality_by_stop(spark, d): return arr.arrival_punctuality_by_stop(_polls(spark, d))
-def arrival_timetable_by_stop(spark, d): return arr.arrival_timetable_by_stop(_polls(spark, d))
-def arrival_mean_wait_by_stop(spark, d): return arr.arrival_mean_wait_by_stop(_polls(spark, d))
-def arrival_delay_by_stop_hour(spark, d): return arr.arrival_delay_by_stop_hour(_polls(spark, d))
-def arrival_duplicate_polls(spark, d): return arr.arrival_duplicate_polls(_polls(spark, d))
-def arrival_feed_quality(spark, d): return arr.arrival_feed_quality(_polls(spark, d))
-def arrival_stop_names(spark, d): return arr.arrival_stop_names(_polls(spark, d))
-def arrival_headways(spark, d): return arr.arrival_headways(_polls(spark, d))
-def arrival_report(spark, d): return reports.arrival_report(_polls(spark, d))
+def arrival_count(spark, d):
+    return arr.arrival_count(_polls(spark, d))
+
+
+def arrival_service_days(spark, d):
+    return arr.arrival_service_days(_polls(spark, d))
+
+
+def arrival_punctuality(spark, d):
+    return arr.arrival_punctuality(_polls(spark, d))
+
+
+def arrival_timetable(spark, d):
+    return arr.arrival_timetable(_polls(spark, d))
+
+
+def arrival_mean_wait(spark, d):
+    return arr.arrival_mean_wait(_polls(spark, d))
+
+
+def arrival_service_days_by_stop(spark, d):
+    return arr.arrival_service_days_by_stop(_polls(spark, d))
+
+
+def arrival_punctuality_by_stop(spark, d):
+    return arr.arrival_punctuality_by_stop(_polls(spark, d))
+
+
+def arrival_timetable_by_stop(spark, d):
+    return arr.arrival_timetable_by_stop(_polls(spark, d))
+
+
+def arrival_mean_wait_by_stop(spark, d):
+    return arr.arrival_mean_wait_by_stop(_polls(spark, d))
+
+
+def arrival_delay_by_stop_hour(spark, d):
+    return arr.arrival_delay_by_stop_hour(_polls(spark, d))
+
+
+def arrival_duplicate_polls(spark, d):
+    return arr.arrival_duplicate_polls(_polls(spark, d))
+
+
+def arrival_feed_quality(spark, d):
+    return arr.arrival_feed_quality(_polls(spark, d))
+
+
+def arrival_stop_names(spark, d):
+    return arr.arrival_stop_names(_polls(spark, d))
+
+
+def arrival_headways(spark, d):
+    return arr.arrival_headways(_polls(spark, d))
+
+
+def arrival_report(spark, d):
+    return reports.arrival_report(_polls(spark, d))
+
 
 
 # --- accidents ----------------------------------------------------------------------------------
 
-def accident_streets(spark, d): return acc.accident_streets(_persons(spark, d))
-def accidents_by_weather(spark, d): return acc.accidents_by_weather(_persons(spark, d))
-def accidents_by_month(spark, d): return acc.accidents_by_month(_persons(spark, d))
-def accidents_by_age_range(spark, d): return acc.accidents_by_age_range(_persons(spark, d))
-def accidents_by_district(spark, d): return acc.accidents_by_district(_persons(spark, d))
-def accidents_by_street(spark, d): return acc.accidents_by_street(_persons(spark, d))
-def accident_report(spark, d): return acc.accident_report(_persons(spark, d))
-def accidents_by_district_month(spark, d): return acc.accidents_by_district_month(_persons(spark, d))
-def accident_cases_by_district(spark, d): return acc.accident_cases_by_district(_persons(spark, d))
-def accident_street_variants(spark, d): return acc.accident_street_variants(_persons(spark, d))
-def accident_top_streets(spark, d): return acc.accident_top_streets(_persons(spark, d))
-def accident_street_count_approx(spark, d): return acc.accident_street_count_approx(_persons(spark, d))
-def accidents_by_vehicle_severity(spark, d): return acc.accidents_by_vehicle_severity(_persons(spark, d))
+def accident_streets(spark, d):
+    return acc.accident_streets(_persons(spark, d))
+
+
+def accidents_by_weather(spark, d):
+    return acc.accidents_by_weather(_persons(spark, d))
+
+
+def accidents_by_month(spark, d):
+    return acc.accidents_by_month(_persons(spark, d))
+
+
+def accidents_by_age_range(spark, d):
+    return acc.accidents_by_age_range(_persons(spark, d))
+
+
+def accidents_by_district(spark, d):
+    return acc.accidents_by_district(_persons(spark, d))
+
+
+def accidents_by_street(spark, d):
+    return acc.accidents_by_street(_persons(spark, d))
+
+
+def accident_report(spark, d):
+    return acc.accident_report(_persons(spark, d))
+
+
+def accidents_by_district_month(spark, d):
+    return acc.accidents_by_district_month(_persons(spark, d))
+
+
+def accident_cases_by_district(spark, d):
+    return acc.accident_cases_by_district(_persons(spark, d))
+
+
+def accident_street_variants(spark, d):
+    return acc.accident_street_variants(_persons(spark, d))
+
+
+def accident_top_streets(spark, d):
+    return acc.accident_top_streets(_persons(spark, d))
+
+
+def accident_street_count_approx(spark, d):
+    return acc.accident_street_count_approx(_persons(spark, d))
+
+
+def accidents_by_vehicle_severity(spark, d):
+    return acc.accidents_by_vehicle_severity(_persons(spark, d))
+
 
 
 # --- raw feeds ----------------------------------------------------------------------------------
