@@ -159,3 +159,15 @@ def test_reports_share_one_pass(spark, readings, probes):
     assert len(run_outs) == 4 and run_outs[0].endswith("00:03:00")
     best = {(r.detail[11:16], r.key) for r in day if r.section == "best_station"}
     assert best == {("06:03", "Park"), ("08:58", "Quay")}
+
+
+def test_arrival_report_sections(spark, polls):
+    from urbanpulse.plans import reports
+
+    rows = reports.arrival_report(polls, 1, 1, 1, 1).collect()
+    got = {(r.section, r.key, r.detail): r.value for r in rows}
+    assert got[("count", None, None)] == 7
+    assert got[("service_days", "1", None)] == 4
+    assert got[("ahead", "1", None)] == 3 and got[("behind", "1", None)] == 2
+    assert got[("timetable", "Monday", "08:10:00,12:00:00")] == 2
+    assert got[("mean_wait", "Tuesday", "11")] == -85_980_000

@@ -2,7 +2,10 @@
 
 Each job loads the tables it needs from ``tables_dir`` (one ``<name>.parquet``
 per table) and returns its analysis with the default parameters, lazily.  The
-same names are accepted by ``python -m urbanpulse.cli``.
+ingest jobs and the accident report are whole jobs: when the session names a
+shared checkpoint folder they write their outputs into a fresh folder below it
+and return the stored result.  The same names are accepted by
+``python -m urbanpulse.cli``.
 """
 
 from __future__ import annotations
@@ -12,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from urbanpulse.plans import accidents as acc
 from urbanpulse.plans import arrivals as arr
 from urbanpulse.plans import docks, feeds, reports
+from urbanpulse.session import new_run_dir
 from urbanpulse.sources import ingest, tables
+from urbanpulse.sources.sinks import write_ingest
 
 
 def _readings(spark: SparkSession, d: str) -> DataFrame:
@@ -27,6 +32,22 @@ def _persons(spark: SparkSession, d: str) -> DataFrame:
     return tables.accident_persons(spark, d)
 
 
+def _run_folder(spark: SparkSession, label: str) -> str | None:
+    """A fresh output folder below the shared checkpoint folder, or None if there is none."""
+    try:
+        return new_run_dir(spark, label)
+    except RuntimeError:
+        return None
+
+
+def _ingested(spark: SparkSession, label: str, result: ingest.IngestResult) -> DataFrame:
+    out = _run_folder(spark, label)
+    if out is None:
+        return result.rows
+    write_ingest(result, f"{out}/rows", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/rows")
+
+
 # --- docks ------------------------------------------------------------------------------------
 
 def dock_reading_count(spark, d):
@@ -239,7 +260,12 @@ def accidents_by_street(spark, d):
 
 
 def accident_report(spark, d):
-    return acc.accident_report(_persons(spark, d))
+    """The long report; with a shared folder, also the street list and five ordered rankings."""
+    out = _run_folder(spark, "accident_report")
+    if out is None:
+        return acc.accident_report(_persons(spark, d))
+    reports.write_accident_report(_persons(spark, d), out)
+    return spark.read.parquet(f"{out}/report")
 
 
 def accidents_by_district_month(spark, d):
@@ -275,18 +301,21 @@ def feed_line_counts(spark, d):
 
 
 def ingest_dock_feed(spark, d):
-    """Typed readings from the stored dock feed lines (valid lines only)."""
-    return ingest.ingest_dock_feed(tables.feed_lines(spark, d, "dock")).rows
+    """Typed readings from the stored dock feed lines; bad lines go to the quarantine."""
+    return _ingested(spark, "ingest_dock_feed",
+                     ingest.ingest_dock_feed(tables.feed_lines(spark, d, "dock")))
 
 
 def ingest_arrival_feed(spark, d):
-    """Typed polls from the stored arrival feed lines (valid lines only)."""
-    return ingest.ingest_arrival_feed(tables.feed_lines(spark, d, "arrival")).rows
+    """Typed polls from the stored arrival feed lines; bad lines go to the quarantine."""
+    return _ingested(spark, "ingest_arrival_feed",
+                     ingest.ingest_arrival_feed(tables.feed_lines(spark, d, "arrival")))
 
 
 def ingest_accident_reports(spark, d):
-    """Typed person rows from the stored accident feed lines (valid lines only)."""
-    return ingest.ingest_accident_reports(tables.feed_lines(spark, d, "accident")).rows
+    """Typed person rows from the stored accident feed lines; header copies are dropped."""
+    return _ingested(spark, "ingest_accident_reports",
+                     ingest.ingest_accident_reports(tables.feed_lines(spark, d, "accident")))
 
 
 JOBS = {

@@ -86,17 +86,24 @@ def arrival_report(polls: DataFrame, service_days_stop: int = arr.STOP_SERVICE_D
                    timetable_stop: int = arr.STOP_TIMETABLE,
                    mean_wait_stop: int = arr.STOP_MEAN_WAIT,
                    months: Sequence[int] = arr.MONTHS) -> DataFrame:
-    """Row count, service days, punctuality, timetable and mean wait for the chosen stops."""
-    punct = arr.arrival_punctuality(polls, punctuality_stop)
+    """Row count, service days, punctuality, timetable and mean wait for the chosen stops.
+
+    The chosen stops' rows are cut out once and written to the checkpoint
+    folder; the four stop sections read that copy, so the feed is scanned
+    twice in all (once more for the total count).
+    """
+    stops = sorted({service_days_stop, punctuality_stop, timetable_stop, mean_wait_stop})
+    chosen = cut_lineage(polls.where(F.col("station_number").isin(stops)))
+    punct = arr.arrival_punctuality(chosen, punctuality_stop)
     return _union([
         _section(arr.arrival_count(polls), "count", value="n"),
-        _section(arr.arrival_service_days(polls, service_days_stop), "service_days",
+        _section(arr.arrival_service_days(chosen, service_days_stop), "service_days",
                  key=F.lit(service_days_stop), value="n_days"),
         _section(punct, "ahead", key=F.lit(punctuality_stop), value="ahead"),
         _section(punct, "behind", key=F.lit(punctuality_stop), value="behind"),
-        _section(arr.arrival_timetable(polls, timetable_stop), "timetable", key="day_of_week",
+        _section(arr.arrival_timetable(chosen, timetable_stop), "timetable", key="day_of_week",
                  detail=F.array_join("times", ","), value=F.size("times")),
-        _section(arr.arrival_mean_wait(polls, mean_wait_stop, months), "mean_wait",
+        _section(arr.arrival_mean_wait(chosen, mean_wait_stop, months), "mean_wait",
                  key="day_of_week", detail="month", value="avg_wait_ms"),
     ])
 
