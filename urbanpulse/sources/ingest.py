@@ -26,6 +26,8 @@ from urbanpulse.functions.time import is_clock_time, parse_day_month_year, parse
 from urbanpulse.sources.files import drop_header_lines, first_file_header
 
 ON_BAD_MODES = ("quarantine", "drop", "fail")
+# Unsigned run of decimal digits (stop numbers).
+DIGITS = r"^[0-9]+$"
 
 
 @dataclass
@@ -92,12 +94,12 @@ def parse_arrival_fields(fields: list[Column]) -> tuple[list[Column], Column]:
     """Typed arrival columns and a validity test from the eight text fields.
 
     Shared by the batch ingest (split lines) and the stream (declared
-    all-text CSV schema).  The stop is a decimal integer, the date a real
+    all-text CSV schema).  The stop is an unsigned decimal integer, the date a real
     ``d/M/yyyy`` date, query and scheduled times ``HH:mm:ss`` (00-23 hours),
     and the expected time such a time or empty (no prediction, NULL).
     """
     stop_t, name, direction, weekday, date_t, query, scheduled, expected = fields
-    stop = F.when(is_int_text(stop_t), stop_t.try_cast("bigint"))
+    stop = F.when(stop_t.rlike(DIGITS), stop_t.try_cast("bigint"))
     service_date = parse_day_month_year(date_t)
     expected_ok = is_clock_time(expected) | (expected == F.lit(""))
     valid = (stop.isNotNull() & name.isNotNull() & direction.isNotNull()
@@ -210,7 +212,7 @@ SELECT source_file AS feed_file, line_no, CAST(f[1] AS BIGINT) AS station_number
        f[7] AS scheduled_time, CASE WHEN f[8] = '' THEN NULL ELSE f[8] END AS expected_time
 FROM p
 WHERE len(f) >= 8
-  AND regexp_full_match(f[1], {_INT}) AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
   AND regexp_full_match(f[5], {_DMY}) AND try_strptime(f[5], '%d/%m/%Y') IS NOT NULL
   AND regexp_full_match(f[6], {_CLOCK}) AND regexp_full_match(f[7], {_CLOCK})
   AND (f[8] = '' OR regexp_full_match(f[8], {_CLOCK}))"""
