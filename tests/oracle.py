@@ -42,8 +42,19 @@ def ordered(sql: str) -> bool:
     return re.search(r"\bORDER BY\b", tail, re.I) is not None
 
 
+# DuckDB result type names and the Spark type each should come out as.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>",
+    "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
 def compare(spark_df, con, sql: str, check_order: bool | None = None) -> None:
     rel = con.sql(sql)
+    expected_types = [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got_types == expected_types, (got_types, expected_types)
     expected_cols = [d[0] for d in rel.description]
     expected = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert spark_df.columns == expected_cols, (spark_df.columns, expected_cols)
