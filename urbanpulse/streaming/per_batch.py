@@ -4,9 +4,10 @@ Each analysis is a plain batch function applied to one micro-batch through
 ``foreachBatch``.  Results are keyed by ``feed_file``, so they are right
 however files are grouped into batches; with one file per trigger each batch
 answers for exactly one delivered file.  A batch's result is computed once
-and handed to every sink (``fan_out``); sinks write to folders named by the
-batch id and overwrite them, so a batch replayed after a failure replaces its
-own output instead of adding a second copy.
+and handed to every sink (``fan_out``); the text sink writes each batch once
+into its own folder, and a batch replayed after a failure adds a second
+attempt there that readers skip, so results are never doubled and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from urbanpulse.plans import arrivals as arr
 from urbanpulse.plans.arrivals import MONTHS, STOP_MEAN_WAIT, STOP_PUNCTUALITY
 from urbanpulse.plans.arrivals import STOP_SERVICE_DAYS, STOP_TIMETABLE
-from urbanpulse.sources.sinks import write_delimited
+from urbanpulse.sources.sinks import write_batch_output
 
 BatchFn = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, int], None]
@@ -61,14 +62,14 @@ def microbatch_mean_wait(batch: DataFrame, stop: int = STOP_MEAN_WAIT,
             .orderBy("avg_wait_ms", "feed_file", "day_of_week", "month"))
 
 
-def text_folder_sink(prefix: str, sep: str = ";") -> Sink:
-    """Write each batch's result to its own text folder ``<prefix>-<batch_id>``.
+def text_folder_sink(root: str, sep: str = ";") -> Sink:
+    """Write each batch's result as delimited text to its own folder ``root/batch_id=<n>``.
 
-    Arrays are joined into text.  The folder is overwritten, so replaying a
-    batch is idempotent.
+    Arrays are joined into text.  Read the results back with
+    :func:`urbanpulse.sources.sinks.read_batch_outputs`.
     """
     def write(df: DataFrame, batch_id: int) -> None:
-        write_delimited(df, f"{prefix}-{batch_id}", sep=sep, mode="overwrite")
+        write_batch_output(df, root, batch_id, sep=sep)
     return write
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from urbanpulse.sources.sinks import read_delimited
+from urbanpulse.sources.sinks import read_batch_outputs
 from urbanpulse.streaming import per_batch as pb
 from urbanpulse.streaming.runner import start_at_interval
 from urbanpulse.streaming.sources import stream_arrivals
@@ -26,8 +26,8 @@ ANALYSES = {
 }
 
 
-def batch_prefix(out_dir: str, name: str) -> str:
-    return f"{out_dir}/{name}/batch"
+def batch_root(out_dir: str, name: str) -> str:
+    return f"{out_dir}/{name}"
 
 
 def per_batch_writer(spark: SparkSession, name: str, landing: str, out_dir: str,
@@ -35,7 +35,7 @@ def per_batch_writer(spark: SparkSession, name: str, landing: str, out_dir: str,
                      label_column: str | None = None, display: bool = False):
     """Writer for one analysis: its own source, text folder per batch, optional display."""
     fn, _ = ANALYSES[name]
-    sinks = [pb.text_folder_sink(batch_prefix(out_dir, name))]
+    sinks = [pb.text_folder_sink(batch_root(out_dir, name))]
     if display:
         sinks.insert(0, pb.display_sink())
     sdf = stream_arrivals(spark, landing, max_files_per_trigger, label_column)
@@ -62,4 +62,4 @@ def start_arrival_suite(spark: SparkSession, landing: str, out_dir: str, checkpo
 def read_batches(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """All per-batch text folders of one analysis, read back with its schema."""
     _, ddl = ANALYSES[name]
-    return read_delimited(spark, f"{batch_prefix(out_dir, name)}-*", ddl)
+    return read_batch_outputs(spark, batch_root(out_dir, name), ddl).drop("batch_id")
