@@ -124,3 +124,17 @@ def test_read_lines_numbers_lines_across_blocks(spark, tmp_path):
         by_file.setdefault(r.source_file, {})[r.line_no] = r.line
     assert by_file["b.csv"] == {1: "first", 2: "", 3: "third"}
     assert by_file["a.csv"] == {i: big[i - 1] for i in range(1, 3001)}
+
+
+def test_accident_files_read_straight_from_disk(spark, tmp_path):
+    from urbanpulse.sources.ingest import read_accident_feed
+
+    folder = tmp_path / "acc"
+    folder.mkdir()
+    (folder / "accidents_2019_02.csv").write_text("\n".join(
+        [ACCIDENT_LINES[0]] + ACCIDENT_LINES[4:]) + "\n", encoding="utf-8")
+    (folder / "accidents_2019_01.csv").write_text("\n".join(ACCIDENT_LINES[:4]) + "\n",
+                                                  encoding="utf-8")
+    result = read_accident_feed(spark, str(folder))
+    assert sorted(r.case_id for r in result.rows.collect()) == ["A1", "A1", "A2", "A3"]
+    assert result.rejected.count() == 2

@@ -175,9 +175,19 @@ def read_arrival_feed(spark, path, on_bad: str = "quarantine") -> IngestResult:
 
 
 def read_accident_feed(spark, path, on_bad: str = "quarantine") -> IngestResult:
-    """Raw accident export files, header lines included, straight to typed person rows."""
-    from urbanpulse.sources.files import read_lines
-    return ingest_accident_reports(read_lines(spark, path), on_bad)
+    """Raw accident export files, header lines included, straight to typed person rows.
+
+    The header is read from the first line of the first file by name alone
+    (one short read), so the input is numbered and scanned once, not twice.
+    """
+    from urbanpulse.sources.files import number_lines
+    paths = [path] if isinstance(path, str) else list(path)
+    raw = spark.read.text(paths)
+    files = sorted(raw.inputFiles(), key=lambda p: (p.rsplit("/", 1)[-1], p))
+    first = spark.read.text(files[0]).first() if files else None
+    header = first[0] if first is not None else None
+    return ingest_accident_reports(number_lines(raw), on_bad,
+                                   header=F.lit(header).cast("string"))
 
 
 # Reference SQL (DuckDB dialect) for the three ingest jobs over stored feed-line tables:
