@@ -36,12 +36,15 @@ def test_probe_side_is_broadcast(spark, data_root):
         assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_run_outs_use_equi_joins_not_whole_station_windows(spark, data_root):
-    df = jobs.dock_run_outs_all_days(spark, f"{data_root}/sf0.001")
-    df.collect()
-    text = plan(df)
-    assert "Window" not in text
-    assert "LeftAnti" in text
+def test_run_starts_take_one_aggregate_and_no_station_window(spark, data_root):
+    from urbanpulse.operators import chain_starts
+    from urbanpulse.sources import tables
+
+    readings = tables.dock_readings(spark, f"{data_root}/sf0.001")
+    starts = chain_starts(readings.where("bikes_available = 0").select("name", "ts"), ["name"])
+    text = starts._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in text and "Join" not in text
+    assert text.count("Exchange hashpartitioning") == 1
 
 
 def test_line_numbering_does_not_shuffle_lines(spark, tmp_path):

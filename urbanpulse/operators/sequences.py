@@ -4,8 +4,9 @@ A station's readings form a time series.  Partitioning a window by station alone
 would put one busy station in one task, so these operators avoid whole-station
 windows:
 
-* run starts, run ends and spells are exact equi-joins on ``(key, ts)``, which
-  spread a hot station over all reducers;
+* run starts, run ends and spells come from one aggregate on ``(key, ts)`` over
+  each reading and its one-step-earlier and -later marks, which spreads a hot
+  station over all reducers;
 * gaps are computed per ``(key, day)`` and stitched across days with a small
   per-day table;
 * leaders use a partial ``max`` per instant and a semi join.
@@ -25,23 +26,48 @@ def _micros(ts: Column) -> Column:
 def _shift(ts: str, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), F.col(ts))
 
+def _chain_marks(members: DataFrame, keys: Sequence[str], ts: str, step_s: int) -> DataFrame:
+    """One row per distinct member with ``_has_pred`` and ``_has_succ`` flags.
+
+    Each member emits itself plus a mark one step later (\"my successor has a
+    predecessor\") and one step earlier (\"my predecessor has a successor\") in
+    one pass; a single aggregate on ``(key, ts)`` then joins the marks to the
+    members.  The grouping key includes ``ts``, so a busy key spreads over all
+    reducers, and repeated members collapse in the map-side combine.
+    """
+    keys = list(keys)
+    marks = F.array(
+        F.struct(F.col(ts).alias("t"), F.lit(1).alias("own"), F.lit(0).alias("pred"),
+                 F.lit(0).alias("succ")),
+        F.struct(_shift(ts, step_s).alias("t"), F.lit(0).alias("own"), F.lit(1).alias("pred"),
+                 F.lit(0).alias("succ")),
+        F.struct(_shift(ts, -step_s).alias("t"), F.lit(0).alias("own"), F.lit(0).alias("pred"),
+                 F.lit(1).alias("succ")),
+    )
+    exploded = members.select(*keys, F.inline(marks))
+    grouped = exploded.groupBy(*keys, F.col("t").alias(ts)).agg(
+        F.max("own").alias("_own"), F.max("pred").alias("_has_pred"),
+        F.max("succ").alias("_has_succ"))
+    return grouped.where(F.col("_own") == 1)
+
+
 def chain_starts(members: DataFrame, keys: Sequence[str], ts: str = "ts",
                  step_s: int = 300) -> DataFrame:
-    """Members whose predecessor ``(key, ts - step_s)`` is not a member.
+    """Distinct members whose predecessor ``(key, ts - step_s)`` is not a member.
 
-    ``members`` must be distinct on ``(*keys, ts)``.  Only an exact step
-    continues a run; any other gap, shorter or longer, starts a new one.
+    Only an exact step continues a run; any other gap, shorter or longer,
+    starts a new one.  Returns ``*keys, ts``.
     """
-    keys = list(keys)
-    successors = members.select(*keys, _shift(ts, step_s).alias(ts))
-    return members.join(successors, [*keys, ts], "left_anti")
+    marked = _chain_marks(members, keys, ts, step_s)
+    return marked.where(F.col("_has_pred") == 0).select(*keys, ts)
+
 
 def chain_ends(members: DataFrame, keys: Sequence[str], ts: str = "ts",
                step_s: int = 300) -> DataFrame:
-    """Members whose successor ``(key, ts + step_s)`` is not a member."""
-    keys = list(keys)
-    predecessors = members.select(*keys, _shift(ts, -step_s).alias(ts))
-    return members.join(predecessors, [*keys, ts], "left_anti")
+    """Distinct members whose successor ``(key, ts + step_s)`` is not a member."""
+    marked = _chain_marks(members, keys, ts, step_s)
+    return marked.where(F.col("_has_succ") == 0).select(*keys, ts)
+
 
 def chain_spells(members: DataFrame, keys: Sequence[str], ts: str = "ts",
                  step_s: int = 300) -> DataFrame:
@@ -49,25 +75,24 @@ def chain_spells(members: DataFrame, keys: Sequence[str], ts: str = "ts",
 
     Returns ``*keys, start_ts, end_ts, n_readings``.  A chain stays within one
     residue of ``ts`` modulo the step, and inside a residue class starts and
-    ends alternate, so the k-th start pairs with the k-th end.  Only the start
-    and end rows are numbered, never the whole series.
+    ends alternate, so each end belongs to the latest start at or before it.
+    Only the boundary rows (starts and ends) are windowed, never the series.
     """
     keys = list(keys)
     step_us = step_s * 1_000_000
-    residue = F.pmod(_micros(F.col(ts)), F.lit(step_us)).alias("_residue")
-    order = Window.partitionBy(*keys, "_residue").orderBy(ts)
-
-    def numbered(df: DataFrame, name: str) -> DataFrame:
-        return (df.select(*keys, ts, residue)
-                  .withColumn("_k", F.row_number().over(order))
-                  .withColumnRenamed(ts, name))
-
-    starts = numbered(chain_starts(members, keys, ts, step_s), "start_ts")
-    ends = numbered(chain_ends(members, keys, ts, step_s), "end_ts")
-    spells = starts.join(ends, [*keys, "_residue", "_k"])
+    marked = _chain_marks(members, keys, ts, step_s)
+    bounds = (marked.where((F.col("_has_pred") == 0) | (F.col("_has_succ") == 0))
+              .withColumn("_residue", F.pmod(_micros(F.col(ts)), F.lit(step_us))))
+    upto = (Window.partitionBy(*keys, "_residue").orderBy(ts)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start_ts = F.last(F.when(F.col("_has_pred") == 0, F.col(ts)), ignorenulls=True).over(upto)
+    spells = (bounds.withColumn("start_ts", start_ts)
+              .where(F.col("_has_succ") == 0)
+              .withColumnRenamed(ts, "end_ts"))
     n = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(step_us) + 1
     return spells.select(*keys, "start_ts", "end_ts", n.cast("bigint").alias("n_readings"))
 
+
 def gap_to_previous(df: DataFrame, keys: Sequence[str], ts: str = "ts",
                     name: str = "gap_s", split_by_day: bool = True) -> DataFrame:
     """Whole seconds since the key's previous distinct instant; NULL on the first.

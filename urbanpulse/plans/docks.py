@@ -197,8 +197,8 @@ GROUP BY name, hour(ts) ORDER BY name, hour"""
 
 
 def empty_instants(readings: DataFrame) -> DataFrame:
-    """Distinct ``name, ts`` of empty readings."""
-    return readings.where(empty()).select("name", "ts").distinct()
+    """``name, ts`` of empty readings (repeats are collapsed by the chain operators)."""
+    return readings.where(empty()).select("name", "ts")
 
 
 def dock_run_outs(readings: DataFrame, day: dt.date | str = DEFAULT_DAY,
