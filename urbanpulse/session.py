@@ -56,13 +56,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def session_conf(spark: SparkSession, **values: str):
+def session_conf(spark: SparkSession, values: dict[str, str]):
     """Temporarily set session options, restoring the previous values after.
 
     Streaming queries copy the session's options when they start, so wrapping
     ``start()`` is enough to give one query its own shuffle width.
     """
-    keys = {k.replace("__", "."): str(v) for k, v in values.items()}
+    keys = {k: str(v) for k, v in values.items()}
     previous = {k: spark.conf.get(k, None) for k in keys}
     try:
         for key, value in keys.items():

@@ -23,7 +23,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter,
         return writer.start()
     # A stateful query keeps one state store per shuffle partition; the width
     # is fixed at first start and stored in the checkpoint.
-    with session_conf(spark, **{"spark.sql.shuffle.partitions": str(shuffle_partitions)}):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(shuffle_partitions)}):
         return writer.start()
 
 
