@@ -98,29 +98,34 @@ def gap_to_previous(df: DataFrame, keys: Sequence[str], ts: str = "ts",
     """Whole seconds since the key's previous distinct instant; NULL on the first.
 
     Returns one row per distinct ``(*keys, ts)``.  With ``split_by_day`` the
-    window runs per key and day, and each day's first row takes the previous
-    day's last instant from a per-(key, day) table, so a busy key is spread
-    over as many tasks as it has days.
+    rows are shuffled once by key and day, and both the de-duplication and the
+    window within each day run on that partitioning; a day's first row takes
+    the previous day's last instant from a small per-(key, day) table built by
+    a partial aggregate.  A busy key is spread over as many tasks as it has
+    days.
     """
     keys = list(keys)
-    points = df.select(*keys, ts).distinct()
     if not split_by_day:
+        points = df.select(*keys, ts).distinct()
         prev = F.lag(ts).over(Window.partitionBy(*keys).orderBy(ts))
         with_prev = points.withColumn("_prev", prev)
     else:
-        points = points.withColumn("_day", F.to_date(F.col(ts)))
-        within = F.lag(ts).over(Window.partitionBy(*keys, "_day").orderBy(ts))
-        last = (points.groupBy(*keys, "_day").agg(F.max(ts).alias("_last"))
+        dated = df.select(*keys, ts).withColumn("_day", F.to_date(F.col(ts)))
+        points = dated.repartition(*keys, "_day").distinct()
+        within = points.withColumn(
+            "_within", F.lag(ts).over(Window.partitionBy(*keys, "_day").orderBy(ts)))
+        # Partially aggregated: its shuffle carries one row per key, day and task.
+        last = (dated.groupBy(*keys, "_day").agg(F.max(ts).alias("_last"))
                 .withColumn("_prev_last",
                             F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")))
                 .select(*keys, "_day", "_prev_last"))
-        with_prev = (points.withColumn("_within", within)
-                     .join(last, [*keys, "_day"])
+        with_prev = (within.join(last, [*keys, "_day"])
                      .withColumn("_prev", F.coalesce("_within", "_prev_last")))
     micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts))
     gap = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return with_prev.select(*keys, ts, gap.alias(name))
 
+
 def top_with_ties(df: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """Rows whose score equals the maximum of their key; all ties kept.
 
