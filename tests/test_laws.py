@@ -22,7 +22,8 @@ def test_punctuality_counts_cover_every_row(spark, data_root):
     per_stop = jobs.arrival_punctuality_by_stop(spark, folder)
     counts = tables.arrival_polls(spark, folder).groupBy("station_number").count()
     joined = per_stop.join(counts, "station_number")
-    bad = joined.where(F.col("ahead") + F.col("behind") + F.col("n_no_prediction") != F.col("count"))
+    covered = F.col("ahead") + F.col("behind") + F.col("n_no_prediction")
+    bad = joined.where(covered != F.col("count"))
     assert bad.count() == 0 and joined.count() == counts.count()
 
 

@@ -146,6 +146,10 @@ def dock_station_moves(spark, d):
     return docks.dock_station_moves(_readings(spark, d))
 
 
+def dock_run_out_summary(spark, d):
+    return docks.dock_run_out_summary(_readings(spark, d))
+
+
 def dock_availability_by_hour(spark, d):
     return docks.dock_availability_by_hour(_readings(spark, d))
 
@@ -224,6 +228,10 @@ def arrival_stop_names(spark, d):
     return arr.arrival_stop_names(_polls(spark, d))
 
 
+def arrival_prediction_error_by_lead(spark, d):
+    return arr.arrival_prediction_error_by_lead(_polls(spark, d))
+
+
 def arrival_headways(spark, d):
     return arr.arrival_headways(_polls(spark, d))
 

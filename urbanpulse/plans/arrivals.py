@@ -292,3 +292,34 @@ g AS (SELECT *, s - lag(s) OVER (PARTITION BY station_number, day_of_week ORDER
 SELECT station_number, day_of_week, count(*) AS n_times, avg(gap) AS avg_headway_s,
        max(gap) AS max_headway_s
 FROM g GROUP BY station_number, day_of_week"""
+
+
+def arrival_prediction_error_by_lead(polls: DataFrame, bucket_min: int = 5) -> DataFrame:
+    """``lead_min, n, avg_delay_s, avg_abs_delay_s`` by lead time of the poll.
+
+    The lead time is how long before the scheduled time the board was polled.
+
+    ``lead_min`` is the wrapped scheduled-minus-query time, cut down to a
+    multiple of ``bucket_min`` minutes; delays are wrapped across midnight as
+    in :func:`arrival_delay_by_stop_hour`.  Shows how prediction quality
+    changes as the arrival approaches.
+    """
+    lead_s = wrapped_delay_s("scheduled_time", "query_time")
+    delay = wrapped_delay_s("expected_time", "scheduled_time")
+    rows = polls.where(F.col("expected_time").isNotNull()).select(
+        (F.floor(lead_s / F.lit(60 * bucket_min)) * F.lit(bucket_min)).cast("int")
+        .alias("lead_min"),
+        delay.alias("delay_s"))
+    return rows.groupBy("lead_min").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("delay_s").alias("avg_delay_s"),
+        F.avg(F.abs("delay_s")).alias("avg_abs_delay_s"))
+
+
+_LEAD_SQL = (f"(((({_secs_sql('scheduled_time')} - {_secs_sql('query_time')} + 43200) % 86400)"
+             " + 86400) % 86400 - 43200)")
+
+ARRIVAL_PREDICTION_ERROR_BY_LEAD_SQL = f"""
+SELECT CAST(floor({_LEAD_SQL} / 300) * 5 AS INTEGER) AS lead_min, count(*) AS n,
+       avg({_DELAY_SQL}) AS avg_delay_s, avg(abs({_DELAY_SQL})) AS avg_abs_delay_s
+FROM arrival_polls WHERE expected_time IS NOT NULL
+GROUP BY CAST(floor({_LEAD_SQL} / 300) * 5 AS INTEGER)"""

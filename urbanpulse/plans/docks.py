@@ -523,3 +523,24 @@ SELECT name, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_operative,
        count(*) FILTER (WHERE bikes_available = 0) / count(*) AS empty_share,
        count(*) FILTER (WHERE docks_available = 0) / count(*) AS full_share
 FROM dock_readings WHERE status = 0 GROUP BY name, hour(ts)"""
+
+
+def dock_run_out_summary(readings: DataFrame, step_s: int = STEP_S) -> DataFrame:
+    """``name, n_spells, empty_minutes, longest_spell_minutes`` per station that ran out.
+
+    Built on the run-out spells: how often a station ran out of bikes, for
+    how long in total and at most, counting each empty reading as one step.
+    """
+    spells = dock_run_out_spells(readings, step_s)
+    minutes = F.col("n_readings") * F.lit(step_s / 60.0)
+    return spells.groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_spells"),
+        F.sum(minutes).alias("empty_minutes"),
+        F.max(minutes).alias("longest_spell_minutes"))
+
+
+DOCK_RUN_OUT_SUMMARY_SQL = f"""
+WITH sp AS ({DOCK_RUN_OUT_SPELLS_SQL})
+SELECT name, count(*) AS n_spells, sum(n_readings * 5.0)::DOUBLE AS empty_minutes,
+       max(n_readings * 5.0)::DOUBLE AS longest_spell_minutes
+FROM sp GROUP BY name"""
