@@ -49,7 +49,6 @@ def _ingested(spark: SparkSession, label: str, result: ingest.IngestResult) -> D
 
 
 # --- docks ------------------------------------------------------------------------------------
-
 def dock_reading_count(spark, d):
     return docks.dock_reading_count(_readings(spark, d))
 
@@ -175,7 +174,6 @@ def dock_day_report(spark, d):
 
 
 # --- arrivals -----------------------------------------------------------------------------------
-
 def arrival_count(spark, d):
     return arr.arrival_count(_polls(spark, d))
 
@@ -242,7 +240,6 @@ def arrival_report(spark, d):
 
 
 # --- accidents ----------------------------------------------------------------------------------
-
 def accident_streets(spark, d):
     return acc.accident_streets(_persons(spark, d))
 
@@ -302,7 +299,6 @@ def accidents_by_vehicle_severity(spark, d):
 
 
 # --- raw feeds ----------------------------------------------------------------------------------
-
 def feed_line_counts(spark, d):
     return feeds.feed_line_counts({f: tables.feed_lines(spark, d, f)
                                    for f in ("dock", "arrival", "accident")})

@@ -18,19 +18,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+
 def _micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-free timestamp."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", epoch, ts)
 
+
 def _shift(ts: str, seconds: int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), F.col(ts))
 
+
 def _chain_marks(members: DataFrame, keys: Sequence[str], ts: str, step_s: int) -> DataFrame:
     """One row per distinct member with ``_has_pred`` and ``_has_succ`` flags.
 
-    Each member emits itself plus a mark one step later (\"my successor has a
-    predecessor\") and one step earlier (\"my predecessor has a successor\") in
+    Each member emits itself plus a mark one step later ("my successor has a
+    predecessor") and one step earlier ("my predecessor has a successor") in
     one pass; a single aggregate on ``(key, ts)`` then joins the marks to the
     members.  The grouping key includes ``ts``, so a busy key spreads over all
     reducers, and repeated members collapse in the map-side combine.

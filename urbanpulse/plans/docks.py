@@ -59,7 +59,6 @@ _PROBES_SQL = f"""probes AS (
 
 
 # --- whole-feed counts and lists ---------------------------------------------------------
-
 def dock_reading_count(readings: DataFrame) -> DataFrame:
     """``n``: every reading, any status, repeats and NULLs included."""
     return count_rows(readings, "n")
@@ -159,7 +158,6 @@ WHERE rank <= 20 ORDER BY rank"""
 
 
 # --- one day of operative readings --------------------------------------------------------
-
 def dock_operative_day_readings(readings: DataFrame, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     """All seven columns of the day's operative readings, as a multiset."""
     return filter_day(readings.where(operative()), day).select(*READING_COLUMNS)
@@ -294,7 +292,6 @@ WHERE r.status = 0 AND {_day_sql().replace('ts', 'r.ts')}"""
 
 
 # --- whole-feed series ----------------------------------------------------------------------
-
 def dock_reading_gaps(readings: DataFrame) -> DataFrame:
     """``name, ts, gap_s``: whole seconds since the station's previous distinct reading."""
     return gap_to_previous(readings, ["name"], "ts", "gap_s")
@@ -420,7 +417,6 @@ FROM base LEFT JOIN r ON base.name = r.name AND base.day = r.day"""
 
 
 # --- feed quality ---------------------------------------------------------------------------
-
 def dock_unique_reading_count(readings: DataFrame) -> DataFrame:
     """``n_rows, n_distinct, n_repeated`` over all seven columns, NULL equal to NULL."""
     copies = row_copies(readings.select(*READING_COLUMNS))
