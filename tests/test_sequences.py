@@ -74,3 +74,14 @@ def test_top_with_ties_keeps_every_leader(spark):
     df = spark.createDataFrame(rows, "k string, name int, score int")
     got = sorted(tuple(r) for r in top_with_ties(df, ["k"], "score").collect())
     assert got == [("a", 1, 5), ("a", 2, 5), ("b", 2, 0)]
+
+
+def test_spells_spanning_several_days(spark):
+    # An empty run from 22:00 on day 1 to 02:00 on day 3, plus a lone reading in between.
+    start = dt.datetime(2017, 8, 1, 22, 0)
+    members = {("s", start + dt.timedelta(seconds=300 * i)) for i in range(337)}
+    members.add(("s", dt.datetime(2017, 8, 2, 12, 0, 30)))
+    df = spark.createDataFrame(sorted(members), "name string, ts timestamp_ntz")
+    spells = {tuple(r) for r in chain_spells(df, ["name"], "ts", 300).collect()}
+    assert spells == brute_spells(members, 300)
+    assert (("s", start, start + dt.timedelta(seconds=300 * 336), 337)) in spells

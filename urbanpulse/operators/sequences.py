@@ -79,18 +79,30 @@ def chain_spells(members: DataFrame, keys: Sequence[str], ts: str = "ts",
     Returns ``*keys, start_ts, end_ts, n_readings``.  A chain stays within one
     residue of ``ts`` modulo the step, and inside a residue class starts and
     ends alternate, so each end belongs to the latest start at or before it.
-    Only the boundary rows (starts and ends) are windowed, never the series.
+    Only the boundary rows (starts and ends) are windowed, per key, residue and
+    day; an end whose start lies on an earlier day takes the latest start of
+    the earlier days from a small per-day table, so no window spans a key's
+    whole history.
     """
     keys = list(keys)
     step_us = step_s * 1_000_000
     marked = _chain_marks(members, keys, ts, step_s)
+    start_here = F.when(F.col("_has_pred") == 0, F.col(ts))
     bounds = (marked.where((F.col("_has_pred") == 0) | (F.col("_has_succ") == 0))
-              .withColumn("_residue", F.pmod(_micros(F.col(ts)), F.lit(step_us))))
-    upto = (Window.partitionBy(*keys, "_residue").orderBy(ts)
+              .withColumn("_residue", F.pmod(_micros(F.col(ts)), F.lit(step_us)))
+              .withColumn("_day", F.to_date(F.col(ts))))
+    group = [*keys, "_residue"]
+    upto = (Window.partitionBy(*group, "_day").orderBy(ts)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start_ts = F.last(F.when(F.col("_has_pred") == 0, F.col(ts)), ignorenulls=True).over(upto)
-    spells = (bounds.withColumn("start_ts", start_ts)
-              .where(F.col("_has_succ") == 0)
+    within = bounds.withColumn("_start_within", F.last(start_here, ignorenulls=True).over(upto))
+    earlier_days = (Window.partitionBy(*group).orderBy("_day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (bounds.groupBy(*group, "_day").agg(F.max(start_here).alias("_day_start"))
+               .withColumn("_start_before", F.max("_day_start").over(earlier_days))
+               .select(*group, "_day", "_start_before"))
+    spells = (within.where(F.col("_has_succ") == 0)
+              .join(carried, [*group, "_day"])
+              .withColumn("start_ts", F.coalesce("_start_within", "_start_before"))
               .withColumnRenamed(ts, "end_ts"))
     n = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(step_us) + 1
     return spells.select(*keys, "start_ts", "end_ts", n.cast("bigint").alias("n_readings"))
