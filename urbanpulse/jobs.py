@@ -145,6 +145,10 @@ def dock_station_moves(spark, d):
     return docks.dock_station_moves(_readings(spark, d))
 
 
+def dock_run_out_starts_by_hour(spark, d):
+    return docks.dock_run_out_starts_by_hour(_readings(spark, d))
+
+
 def dock_run_out_summary(spark, d):
     return docks.dock_run_out_summary(_readings(spark, d))
 

@@ -540,3 +540,19 @@ WITH sp AS ({DOCK_RUN_OUT_SPELLS_SQL})
 SELECT name, count(*) AS n_spells, sum(n_readings * 5.0)::DOUBLE AS empty_minutes,
        max(n_readings * 5.0)::DOUBLE AS longest_spell_minutes
 FROM sp GROUP BY name"""
+
+
+def dock_run_out_starts_by_hour(readings: DataFrame, step_s: int = STEP_S) -> DataFrame:
+    """``name, hour, n_starts``: run-out starts per station and hour of day, all days.
+
+    When stations tend to run out, for timing rebalancing; built on
+    :func:`dock_run_outs_all_days`.
+    """
+    starts = chain_starts(empty_instants(readings), ["name"], "ts", step_s)
+    return count_by(starts, "name", F.hour("ts").alias("hour"), name="n_starts")
+
+
+DOCK_RUN_OUT_STARTS_BY_HOUR_SQL = f"""
+WITH s AS ({DOCK_RUN_OUTS_ALL_DAYS_SQL.replace("ORDER BY ts, name", "")})
+SELECT name, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_starts FROM s
+GROUP BY name, hour(ts)"""
