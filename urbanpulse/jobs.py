@@ -230,6 +230,10 @@ def arrival_stop_names(spark, d):
     return arr.arrival_stop_names(_polls(spark, d))
 
 
+def arrival_late_share_by_week(spark, d):
+    return arr.arrival_late_share_by_week(_polls(spark, d))
+
+
 def arrival_prediction_error_by_lead(spark, d):
     return arr.arrival_prediction_error_by_lead(_polls(spark, d))
 

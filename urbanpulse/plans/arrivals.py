@@ -323,3 +323,29 @@ SELECT CAST(floor({_LEAD_SQL} / 300) * 5 AS INTEGER) AS lead_min, count(*) AS n,
        avg({_DELAY_SQL}) AS avg_delay_s, avg(abs({_DELAY_SQL})) AS avg_abs_delay_s
 FROM arrival_polls WHERE expected_time IS NOT NULL
 GROUP BY CAST(floor({_LEAD_SQL} / 300) * 5 AS INTEGER)"""
+
+
+def arrival_late_share_by_week(polls: DataFrame, late_s: int = 120) -> DataFrame:
+    """``station_number, iso_year, iso_week, n, n_late, late_share`` for predicted arrivals.
+
+    Reliability over time: per stop and ISO week of the service date, the
+    share of predictions more than ``late_s`` seconds behind schedule, with
+    delays wrapped across midnight as in :func:`arrival_delay_by_stop_hour`.
+    """
+    rows = polls.where(F.col("expected_time").isNotNull()).select(
+        "station_number",
+        F.expr("extract(YEAROFWEEK FROM service_date)").cast("int").alias("iso_year"),
+        F.weekofyear("service_date").alias("iso_week"),
+        (wrapped_delay_s("expected_time", "scheduled_time") > F.lit(late_s)).alias("late"))
+    counted = rows.groupBy("station_number", "iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("late").alias("n_late"))
+    return counted.withColumn("late_share", F.col("n_late") / F.col("n"))
+
+
+ARRIVAL_LATE_SHARE_BY_WEEK_SQL = f"""
+SELECT station_number, CAST(isoyear(service_date) AS INTEGER) AS iso_year,
+       CAST(week(service_date) AS INTEGER) AS iso_week, count(*) AS n,
+       count(*) FILTER (WHERE {_DELAY_SQL} > 120) AS n_late,
+       count(*) FILTER (WHERE {_DELAY_SQL} > 120) / count(*) AS late_share
+FROM arrival_polls WHERE expected_time IS NOT NULL
+GROUP BY station_number, isoyear(service_date), week(service_date)"""
