@@ -138,3 +138,11 @@ def test_accident_files_read_straight_from_disk(spark, tmp_path):
     result = read_accident_feed(spark, str(folder))
     assert sorted(r.case_id for r in result.rows.collect()) == ["A1", "A1", "A2", "A3"]
     assert result.rejected.count() == 2
+
+
+def test_read_lines_handles_windows_line_ends(spark, tmp_path):
+    folder = tmp_path / "crlf"
+    folder.mkdir()
+    (folder / "f.csv").write_bytes(b"first\r\n\r\nthird\r\n")
+    got = sorted((r.line_no, r.line) for r in read_lines(spark, str(folder)).collect())
+    assert got == [(1, "first"), (2, ""), (3, "third")]

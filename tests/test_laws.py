@@ -51,3 +51,22 @@ def test_every_line_lands_in_exactly_one_output(spark):
         kept = {r.line_no for r in result.rows.select("line_no").collect()}
         rejected = {r.line_no for r in result.rejected.select("line_no").collect()}
         assert kept.isdisjoint(rejected) and kept | rejected == set(range(1, 401))
+
+
+def test_station_report_agrees_with_the_single_queries(spark, data_root):
+    from urbanpulse.plans import docks, reports
+
+    readings = tables.dock_readings(spark, f"{data_root}/odd")
+    station = readings.select("name").orderBy("name").first().name
+    report = reports.dock_station_report(readings, station).collect()
+    by = {}
+    for r in report:
+        by.setdefault(r.section, []).append(r)
+    assert by["reading_count"][0].value == docks.dock_reading_count(readings).first().n
+    assert by["station_count"][0].value == docks.dock_station_count(readings).first().n_stations
+    assert sorted(r.key for r in by["station"]) == \
+        sorted(r.name for r in docks.dock_station_names(readings).collect())
+    assert sorted((r.key, r.value) for r in by["longitude"]) == \
+        sorted(map(tuple, docks.dock_stations_by_longitude(readings).collect()))
+    mean = docks.dock_station_mean_bikes(readings, station).first().avg_bikes
+    assert abs(by["mean_bikes"][0].value - mean) < 1e-9
