@@ -17,7 +17,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps read the files, so a lost executor never costs more than reading them again.
     """
     path = f"{new_run_dir(df.sparkSession, label)}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "lz4").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
