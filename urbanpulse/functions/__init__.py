@@ -5,8 +5,7 @@ generation and never leave the JVM.
 """
 
 from urbanpulse.functions.text import (
-    concat_label, field, fold_spacing_and_case, is_decimal_text, is_int_text, split_fields,
-    strip_newlines,
+    field, fold_spacing_and_case, is_decimal_text, is_int_text, split_fields,
 )
 from urbanpulse.functions.time import (
     clock_seconds, day_bounds, file_date, is_clock_time, parse_day_month_year,
@@ -15,8 +14,8 @@ from urbanpulse.functions.time import (
 from urbanpulse.functions.numbers import flag
 
 __all__ = [
-    "clock_seconds", "concat_label", "day_bounds", "field", "file_date", "flag",
+    "clock_seconds", "day_bounds", "field", "file_date", "flag",
     "fold_spacing_and_case", "is_clock_time", "is_decimal_text", "is_int_text",
     "parse_day_month_year", "parse_dock_instant", "probe_instant", "split_fields",
-    "strip_newlines", "wrapped_delay_s",
+    "wrapped_delay_s",
 ]

@@ -30,21 +30,6 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
-def strip_newlines(s: Column | str) -> Column:
-    """Remove carriage returns and line feeds from text."""
-    return F.regexp_replace(_col(s), "[\r\n]", "")
-
-
-def concat_label(*cols: Column | str) -> Column:
-    """Join parts with one space; NULL if any part is NULL."""
-    parts: list[Column] = []
-    for i, c in enumerate(cols):
-        if i:
-            parts.append(F.lit(" "))
-        parts.append(_col(c))
-    return F.concat(*parts)
-
-
 def is_int_text(s: Column | str) -> Column:
     """True when the text is an optionally signed decimal integer."""
     return _col(s).rlike(INT_TEXT)

@@ -2,9 +2,9 @@
 
 Each job loads the tables it needs from ``tables_dir`` (one ``<name>.parquet``
 per table) and returns its analysis with the default parameters, lazily.  The
-ingest jobs and the accident report are whole jobs: when the session names a
-shared checkpoint folder they write their outputs into a fresh folder below it
-and return the stored result.  The same names are accepted by
+ingest jobs and the accident report are whole jobs: they write their outputs
+into a fresh folder below the shared checkpoint folder, which the session must
+name, and return the stored result.  The same names are accepted by
 ``python -m urbanpulse.cli``.
 """
 
@@ -32,18 +32,9 @@ def _persons(spark: SparkSession, d: str) -> DataFrame:
     return tables.accident_persons(spark, d)
 
 
-def _run_folder(spark: SparkSession, label: str) -> str | None:
-    """A fresh output folder below the shared checkpoint folder, or None if there is none."""
-    try:
-        return new_run_dir(spark, label)
-    except RuntimeError:
-        return None
-
-
 def _ingested(spark: SparkSession, label: str, result: ingest.IngestResult) -> DataFrame:
-    out = _run_folder(spark, label)
-    if out is None:
-        return result.rows
+    """Write typed rows and quarantine; without a shared folder to write to, this fails."""
+    out = new_run_dir(spark, label)
     write_ingest(result, f"{out}/rows", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/rows")
 
@@ -273,10 +264,8 @@ def accidents_by_street(spark, d):
 
 
 def accident_report(spark, d):
-    """The long report; with a shared folder, also the street list and five ordered rankings."""
-    out = _run_folder(spark, "accident_report")
-    if out is None:
-        return acc.accident_report(_persons(spark, d))
+    """The long report; the street list and five ordered rankings are written beside it."""
+    out = new_run_dir(spark, "accident_report")
     reports.write_accident_report(_persons(spark, d), out)
     return spark.read.parquet(f"{out}/report")
 

@@ -1,25 +1,19 @@
 """Dataset-independent DataFrame operators used by the analyses."""
 
 from urbanpulse.operators.aggregates import (
-    approx_unique, argmax_by, count_by, count_rows, count_split, count_unique, mean_by, mean_of,
+    approx_unique, argmax_by, count_by, count_rows, mean_by,
     row_copies, sum_by, unique_values_by,
 )
-from urbanpulse.operators.filters import (
-    filter_compare, filter_day, filter_differs, filter_equals, filter_in, filter_like,
-    filter_months,
-)
+from urbanpulse.operators.filters import filter_day, filter_months
 from urbanpulse.operators.joins import join_probes, probe_instants, semi_join_probes
-from urbanpulse.operators.ordering import by_measure_order, sort_by_measure, sort_rows, top_n
+from urbanpulse.operators.ordering import by_measure_order, sort_by_measure, top_n
 from urbanpulse.operators.sequences import (
-    chain_ends, chain_spells, chain_starts, gap_to_previous, top_with_ties,
+    chain_spells, chain_starts, gap_to_previous, top_with_ties,
 )
-from urbanpulse.operators.sets import unique_rows
 
 __all__ = [
-    "approx_unique", "argmax_by", "by_measure_order", "chain_ends", "chain_spells",
-    "chain_starts", "count_by", "count_rows", "count_split", "count_unique", "filter_compare",
-    "filter_day", "filter_differs", "filter_equals", "filter_in", "filter_like",
-    "filter_months", "gap_to_previous", "join_probes", "mean_by", "mean_of", "probe_instants",
-    "row_copies", "semi_join_probes", "sort_by_measure", "sort_rows", "sum_by", "top_n",
-    "top_with_ties", "unique_rows", "unique_values_by",
+    "approx_unique", "argmax_by", "by_measure_order", "chain_spells", "chain_starts",
+    "count_by", "count_rows", "filter_day", "filter_months", "gap_to_previous", "join_probes", "mean_by", "probe_instants",
+    "row_copies", "semi_join_probes", "sort_by_measure", "sum_by", "top_n",
+    "top_with_ties", "unique_values_by",
 ]

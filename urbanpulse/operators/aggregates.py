@@ -21,11 +21,6 @@ def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
-def count_unique(df: DataFrame, *cols: str, name: str = "n") -> DataFrame:
-    """One row: the number of distinct value combinations, NULL equal to NULL."""
-    return count_rows(df.select(*cols).distinct(), name)
-
-
 def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     """Rows per key."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -37,11 +32,6 @@ def sum_by(df: DataFrame, keys, value: str | Column, name: str) -> DataFrame:
     return df.groupBy(*_cols(keys)).agg(F.sum(v.cast("bigint")).alias(name))
 
 
-def mean_of(df: DataFrame, value: str | Column, name: str) -> DataFrame:
-    """One row: the mean of the non-NULL values."""
-    return df.agg(F.avg(value).alias(name))
-
-
 def mean_by(df: DataFrame, keys, value: str | Column, name: str) -> DataFrame:
     """Mean of a column or expression per key."""
     return df.groupBy(*_cols(keys)).agg(F.avg(value).alias(name))
@@ -68,11 +58,6 @@ def argmax_by(df: DataFrame, keys, score: str, label: str) -> DataFrame:
                       (-F.col("_best.neg")).alias(score)))
 
 
-def count_split(df: DataFrame, predicate: Column, yes: str, no: str) -> DataFrame:
-    """One row: rows meeting a test and rows failing it (NULL counts in neither)."""
-    return df.agg(F.count_if(predicate).alias(yes), F.count_if(~predicate).alias(no))
-
-
 def row_copies(df: DataFrame, cols: Sequence[str] | None = None, name: str = "copies") -> DataFrame:
     """Distinct rows with their number of occurrences, NULL equal to NULL."""
     cols = list(cols or df.columns)

@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Total order on one or more keys."""
-    return df.orderBy(*order)
-
-
 def by_measure_order(measure: str, keys: Sequence[str], descending: bool = True) -> list[Column]:
     """Measure first (NULL last), then keys ascending with NULL last to break ties."""
     m = F.col(measure)

@@ -19,10 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
+def _micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between zone-free timestamps, whatever clocks change in the session's zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def _micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-free timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
+    return _micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
 def _shift(ts: str, seconds: int) -> Column:
@@ -65,13 +70,6 @@ def chain_starts(members: DataFrame, keys: Sequence[str], ts: str = "ts",
     return marked.where(F.col("_has_pred") == 0).select(*keys, ts)
 
 
-def chain_ends(members: DataFrame, keys: Sequence[str], ts: str = "ts",
-               step_s: int = 300) -> DataFrame:
-    """Distinct members whose successor ``(key, ts + step_s)`` is not a member."""
-    marked = _chain_marks(members, keys, ts, step_s)
-    return marked.where(F.col("_has_succ") == 0).select(*keys, ts)
-
-
 def chain_spells(members: DataFrame, keys: Sequence[str], ts: str = "ts",
                  step_s: int = 300) -> DataFrame:
     """Maximal chains of members ``ts, ts + step, ts + 2 step, ...`` per key.
@@ -104,7 +102,7 @@ def chain_spells(members: DataFrame, keys: Sequence[str], ts: str = "ts",
               .join(carried, [*group, "_day"])
               .withColumn("start_ts", F.coalesce("_start_within", "_start_before"))
               .withColumnRenamed(ts, "end_ts"))
-    n = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(step_us) + 1
+    n = _micros_between(F.col("start_ts"), F.col("end_ts")) / F.lit(step_us) + 1
     return spells.select(*keys, "start_ts", "end_ts", n.cast("bigint").alias("n_readings"))
 
 
@@ -136,7 +134,7 @@ def gap_to_previous(df: DataFrame, keys: Sequence[str], ts: str = "ts",
                 .select(*keys, "_day", "_prev_last"))
         with_prev = (within.join(last, [*keys, "_day"])
                      .withColumn("_prev", F.coalesce("_within", "_prev_last")))
-    micros = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col(ts))
+    micros = _micros_between(F.col("_prev"), F.col(ts))
     gap = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return with_prev.select(*keys, ts, gap.alias(name))
 

@@ -35,14 +35,15 @@ def _secs_sql(col: str) -> str:
     return _SECS.format(c=col)
 
 
+# Times are zero-padded ``HH:mm:ss``, so their texts sort as the times do.
 def behind() -> Column:
     """Expected later than scheduled; NULL when there is no prediction."""
-    return clock_seconds("expected_time") > clock_seconds("scheduled_time")
+    return F.col("expected_time") > F.col("scheduled_time")
 
 
 def ahead() -> Column:
     """Expected at or before scheduled; NULL when there is no prediction."""
-    return clock_seconds("expected_time") <= clock_seconds("scheduled_time")
+    return F.col("expected_time") <= F.col("scheduled_time")
 
 
 def wait_ms() -> Column:
@@ -211,7 +212,9 @@ GROUP BY station_number, CAST(split_part(scheduled_time, ':', 1) AS INTEGER)"""
 
 def arrival_duplicate_polls(polls: DataFrame) -> DataFrame:
     """Polls delivered more than once: ``copies`` and the number of files they came in."""
-    per_file = row_copies(polls.select(*POLL_COLUMNS, "feed_file"), name="_c")
+    # Both aggregates find equal polls together after this one shuffle.
+    together = polls.select(*POLL_COLUMNS, "feed_file").repartition(*POLL_COLUMNS)
+    per_file = row_copies(together, name="_c")
     return (per_file.groupBy(*POLL_COLUMNS)
             .agg(F.sum("_c").cast("bigint").alias("copies"),
                  F.count(F.lit(1)).alias("n_files"))

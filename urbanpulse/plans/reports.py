@@ -64,13 +64,12 @@ def dock_day_report(readings: DataFrame, probes: DataFrame,
                     day: dt.date | str = docks.DEFAULT_DAY) -> DataFrame:
     """Empty counts, daily totals, hourly means, run-outs and best stations for one day.
 
-    The day's operative readings feed four sections; they are written once to
-    the checkpoint folder, so the feed is scanned twice in all (once for the
-    whole-feed empty counts).
+    The day's operative readings feed all sections; they are written once to
+    the checkpoint folder, so the feed is scanned once.
     """
     day_rows = cut_lineage(docks.dock_operative_day_readings(readings, day))
     return _union([
-        _section(docks.dock_empty_readings(readings), "empty_readings", key="name", value="n"),
+        _section(docks.dock_empty_readings(day_rows), "empty_readings", key="name", value="n"),
         _section(docks.dock_daily_total(day_rows, day), "daily_total", key="name",
                  value="total_bikes"),
         _section(docks.dock_hourly_mean(day_rows, day), "hourly_mean", key="name",
@@ -114,7 +113,7 @@ def accident_report(accidents: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, out_dir: str, section_col: str = "section") -> list[str]:
-    """Store a long report once, then each section as its own table, ordered as listed.
+    """Store a long report once, then each section as its own table.
 
     The long table is written first and the sections are read back from it,
     so the report's inputs are scanned once whatever the number of sections.

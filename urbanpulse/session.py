@@ -81,13 +81,9 @@ def cut_lineage(df):
 
     Used where several outputs derive from one intermediate result, so the
     input is scanned once and a lost executor only costs re-reading the
-    written copy.  Without a configured checkpoint folder the plan is
-    returned unchanged and recomputed per use.
+    written copy.  A session without a checkpoint folder is an error.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            return df
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)

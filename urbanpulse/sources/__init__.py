@@ -1,7 +1,7 @@
 """Readers, ingest jobs and writers for the three feeds."""
 
 from urbanpulse.sources.files import (
-    drop_header_lines, first_file_header, number_lines, read_lines, values_table,
+    drop_header_lines, first_file_header, number_lines, read_lines,
 )
 from urbanpulse.sources.ingest import (
     IngestResult, ingest_accident_reports, ingest_arrival_feed, ingest_dock_feed,
@@ -14,6 +14,6 @@ from urbanpulse.sources.tables import load_table
 __all__ = [
     "IngestResult", "drop_header_lines", "first_file_header", "flatten_for_text",
     "ingest_accident_reports", "ingest_arrival_feed", "ingest_dock_feed", "load_table",
-    "number_lines", "read_delimited", "read_lines", "values_table", "write_delimited",
+    "number_lines", "read_delimited", "read_lines", "write_delimited",
     "write_ingest", "write_table",
 ]

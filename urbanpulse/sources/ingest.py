@@ -162,18 +162,6 @@ def ingest_accident_reports(lines: DataFrame, on_bad: str = "quarantine",
     return _split(parsed, F.col("_ok"), typed, on_bad, "accident")
 
 
-def read_dock_feed(spark, path, on_bad: str = "quarantine") -> IngestResult:
-    """Raw dock-status files (a file, folder or list) straight to typed readings."""
-    from urbanpulse.sources.files import read_lines
-    return ingest_dock_feed(read_lines(spark, path), on_bad)
-
-
-def read_arrival_feed(spark, path, on_bad: str = "quarantine") -> IngestResult:
-    """Raw arrival-board files straight to typed polls."""
-    from urbanpulse.sources.files import read_lines
-    return ingest_arrival_feed(read_lines(spark, path), on_bad)
-
-
 def read_accident_feed(spark, path, on_bad: str = "quarantine") -> IngestResult:
     """Raw accident export files, header lines included, straight to typed person rows.
 
