@@ -101,14 +101,19 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
                 found.append(tuple(x[wanted] for x in all_found))
             yield _table(part.column("key").to_pylist(), found, ["first", "last", "gram", "context"])
 
-    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterable[pa.RecordBatch], unsettled: bool) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, 64):
             found = []
             for text, runs in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
-                first, last = (np.array([r[c] for r in runs], np.int64) for c in ("first", "last"))
+                chosen = [r for r in runs if not (unsettled and r["whole"])]
+                first, last = (np.array([r[c] for r in chosen], np.int64) for c in ("first", "last"))
                 found.append(string_hashes(_bytes(text), first, last, length))
             yield _table(part.column("key").to_pylist(), found, ["first", "string"])
 
+    def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in strings(batches, unsettled=False):
+            yield part.select(["string"])
+
     placed = texts.mapInArrow(grams, "key bigint, first bigint, gram bigint")
     again = placed.groupBy("gram").count().where("count > 1").select("gram")
     places = placed.join(again, "gram", "left_semi").groupBy("key").agg(F.collect_set("first").alias("places"))
@@ -122,10 +127,11 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         "key", "first", "last", (F.col("n") > 1).alias("whole"),
         (F.coalesce("several", F.lit(False)) & ((F.col("n") == 1) | (F.struct("key", "first") == F.col("one")))).alias("open"))
         .where("whole or open"), "repeats-judged")
-    runs = judged.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    single = stored(known.select("key", "text").dropDuplicates(["key"]).join(runs, "key")
-                    .mapInArrow(strings, "key bigint, first bigint, string bigint"), "repeats-strings")
-    twice = single.groupBy("string").count().where("count > 1").select("string")
+    runs = judged.where("open").groupBy("key").agg(F.collect_set(F.struct("first", "last", "whole")).alias("runs"))
+    edges = stored(known.select("key", "text").dropDuplicates(["key"]).join(runs, "key"), "repeats-edges")
+    # Hashing these texts twice costs less than keeping a hash for each of their bytes.
+    twice = edges.mapInArrow(hashes, "string bigint").groupBy("string").count().where("count > 1").select("string")
+    single = edges.mapInArrow(lambda batches: strings(batches, unsettled=True), "key bigint, first bigint, string bigint")
     return judged.where("whole").select("key", "first", "last").unionByName(
         single.join(twice, "string", "left_semi").select("key", "first", F.col("first").alias("last")))
 
