@@ -3,11 +3,15 @@
 A tokenizer holds offsets and intermediate strings for all of the text that it is given, so very
 long documents are encoded in overlapping chunks.  Neighbouring chunks are spliced at a boundary
 that both agree on and that the text beyond the chunk cannot change; where there is none, the
-overlap is widened.  The counts equal those of the whole text.
+overlap is widened.  Texts of one chunk are counted word by word from a table of distinct words.
+The counts equal those of the whole text.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,6 +23,10 @@ from urbanpulse.llm.common import slices
 
 #: Words whose tokens a worker keeps; the library's default of 10,000 misses most rare words.
 WORDS_KEPT = 400_000
+#: White space as Unicode defines it; Python's own class has some control characters too.
+WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+#: A word with the white space before it, or the white space that ends a text.
+WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
 @lru_cache(maxsize=2)
@@ -32,14 +40,48 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def word_starts(encoding: Encoding, start: int) -> dict[int, int]:
-    """Position in the document of each pre-token's first character: index of its first token."""
-    found, last = {}, None
-    for k, (word, (at, _)) in enumerate(zip(encoding.word_ids, encoding.offsets)):
-        if word != last:
-            found[start + at] = k
-        last = word
-    return found
+class WordCounts(dict):
+    """Token counts of words with the white space before them, each encoded once.
+
+    The standard byte-level pre-tokenizer always starts a token where white space follows
+    something else, so the counts of a text's words add up.  Under any other definition
+    ``splits`` is false and texts are encoded whole.
+    """
+
+    def __init__(self, definition: str):
+        self.tokenizer, rules = load_tokenizer(definition), json.loads(definition)
+        before = rules.get("pre_tokenizer") or {}
+        self.splits = (before.get("type") == "ByteLevel" and before.get("use_regex", True)
+                       and not before.get("add_prefix_space") and not rules.get("normalizer")
+                       and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(f"[{WHITE}]", t["content"])
+                                   for t in rules.get("added_tokens", [])))
+
+    def _encoded(self, texts: list[str]) -> list[int]:
+        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        if not self.splits:
+            return self._encoded(texts)
+        split = [WORD.findall(t) for t in texts]
+        words = set().union(*split)
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > WORDS_KEPT:
+            self.clear()
+            new = list(words)
+        self.update(zip(new, self._encoded(new)))
+        return [sum(map(self.__getitem__, w)) for w in split]
+
+
+@lru_cache(maxsize=2)
+def _word_counts(definition: str) -> WordCounts:
+    return WordCounts(definition)
+
+
+def word_starts(encoding: Encoding, start: int, low: int, high: int) -> dict[int, int]:
+    """Position in the document, from ``low`` to ``high``, of each pre-token's first character: index of its first token."""
+    words, offsets = encoding.word_ids, encoding.offsets
+    first, stop = (bisect_left(offsets, (at - start,)) for at in (low, high + 1))
+    return {start + offsets[k][0]: k for k in range(first, stop) if not k or words[k] != words[k - 1]}
 
 
 def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int:
@@ -55,11 +97,12 @@ def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int
     left = tokenizer.encode(text[:end], add_special_tokens=False)
     first = 0  # of the left chunk's tokens, the first not yet counted
     while end < len(text):
-        starts, shared, wanted = word_starts(left, start), overlap, end + chunk - overlap
+        shared, wanted = overlap, end + chunk - overlap
         while True:
             begin = max(start, end - shared)
+            starts = word_starts(left, start, begin, end)
             right = tokenizer.encode(text[begin:wanted], add_special_tokens=False)
-            ahead = word_starts(right, begin)
+            ahead = word_starts(right, begin, begin, end)
             common = [p for p, k in starts.items() if k >= first and begin < p <= end - guard and p in ahead]
             if common or begin == start:
                 break
@@ -85,11 +128,11 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, chunk: int = 32_768,
     definition = spark.sparkContext.broadcast(tokenizer_json)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
+        tokenizer, words = load_tokenizer(definition.value), _word_counts(definition.value)
         for part in slices(batches, 256):
             texts = [t or "" for t in part.column("text").to_pylist()]
             short = [t if len(t) <= chunk else "" for t in texts]
-            counts = [len(e) for e in tokenizer.encode_batch_fast(short, add_special_tokens=False)]
+            counts = words.count(short)
             for i, text in enumerate(texts):
                 if len(text) > chunk:
                     counts[i] = count_long(tokenizer, text, chunk, overlap)
