@@ -3,11 +3,15 @@
 Two bigram models share vocabulary, order and smoothing: one counts the target documents, the
 other all documents.  A document's score is the mean difference of its words' losses under both;
 the lower it is, the more the document resembles the target.
+
+Every word and pair counts, however rare, so the counts stay in a stored table.  Documents are
+scored in chunks: each asks the table for its distinct words and pairs, so a common one is
+looked up once a chunk and no table has to fit into a task.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,121 +20,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from urbanpulse.llm.common import slices, stored
+from urbanpulse.llm.hashing import BASE, mix, word_hashes
 
-#: Words that the models tell apart; all others are one unknown word.
-VOCABULARY = 8_192
-#: Word pairs rarer than one in so many words fall back to single words, so no more pairs are sent out.
-PAIR_SHARE = 2_000_000
 PAIR_WEIGHT = 0.7
-#: Distinct words or pairs that a task gathers before it hands them on.
-HELD = 500_000
-
+#: Words and pairs that a task gathers before it counts them and hands them on.
+HELD = 2_000_000
+#: Characters of text scored together.
+CHUNK_CHARS = 2_000_000
 
-def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
 
+def _codes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words (even) and of its pairs of neighbouring words (odd), in order."""
+    words = word_hashes(" ".join((text or "").lower().split()))
+    pairs = mix(words[:-1] * np.uint64(BASE) + words[1:])
+    return (words & ~np.uint64(1)).view(np.int64), (pairs | np.uint64(1)).view(np.int64)
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The commonest words of all texts; ties go by the word."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()),
-                                               "n": pa.array(found.values(), pa.int64())})
-        for part in slices(batches):
-            for text in part.column("text").to_pylist():
-                found.update(_words(text))
-            if len(found) > HELD:
-                yield out()
-                found.clear()
-        yield out()
+@dataclass
+class Models:
+    """Stored ``counts`` (``code, target, background``) of words and pairs, and both models' sums."""
 
-    counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
+    counts: DataFrame
+    n_words: np.ndarray
+    n_distinct: int
 
 
-@dataclass
-class Models:
-    """Matched counts: ``single`` by word and ``pairs`` by code, in columns for target and all documents."""
-
-    words: dict[str, int]
-    single: np.ndarray
-    codes: np.ndarray
-    pairs: np.ndarray
-
-    def ids(self, text: str | None) -> np.ndarray:
-        unknown = len(self.words)
-        words = _words(text)
-        return np.fromiter((self.words.get(w, unknown) for w in words), np.int64, len(words))
-
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Summed loss (nats) of a text's words under the target's model and under that of all."""
-        if not len(ids):
-            return np.zeros(2)
-        totals = self.single.sum(axis=0)
-        alone = (self.single[ids] + 1) / (totals + len(self.single))
-        if len(ids) == 1 or not len(self.codes):
-            return -np.log(alone).sum(axis=0)
-        code = ids[:-1] * len(self.single) + ids[1:]
-        at = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-        seen = np.where((self.codes[at] == code)[:, None], self.pairs[at], 0)
-        after = seen / np.maximum(self.single[ids[:-1]], 1)
-        alone[1:] = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone[1:]
-        return -np.log(alone).sum(axis=0)
-
-
-def learn(docs: DataFrame, target: DataFrame, size: int = VOCABULARY) -> Models:
+def learn(docs: DataFrame, target: DataFrame) -> Models:
     """Count words and pairs over every row of ``docs`` (``doc_id, text``), and over those in ``target``.
 
     ``target`` has the target documents' ``doc_id``.  Null texts have no words; without target
     documents both models still give finite losses.
     """
-    words = {w: i for i, w in enumerate(vocabulary(docs, size))}
-    width = len(words) + 1
-    shell = docs.sparkSession.sparkContext.broadcast(Models(words, np.zeros((width, 2)), np.zeros(0), np.zeros((0, 2))))
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: dict[bool, list[np.ndarray]] = {False: [], True: []}
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            codes, place = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            sums = [np.bincount(place, np.concatenate([n[:, i] for _, n in held]), len(codes)) for i in (0, 1)]
-            return codes, np.stack(sums, axis=1)
+        def out() -> pa.RecordBatch:
+            aimed, others = (np.concatenate([np.zeros(0, np.int64), *held[k]]) for k in (True, False))
+            codes, place = np.unique(np.concatenate([aimed, others]), return_inverse=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(codes), pa.array(np.bincount(place[:len(aimed)], minlength=len(codes))),
+                 pa.array(np.bincount(place, minlength=len(codes)))], ["code", "target", "background"])
 
-        def out(codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), *(pa.array(n[:, i].astype(np.int64)) for i in (0, 1))],
-                                              ["code", "target", "background"])
+        size = 0
         for part in slices(batches):
-            codes, aimed = [np.zeros(0, np.int64)], [np.zeros(0)]
             for text, is_target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
-                ids = shell.value.ids(text)
-                # Single words have negative codes and are counted alongside.
-                codes += [-1 - ids, ids[:-1] * width + ids[1:]]
-                aimed.append(np.full(len(codes[-2]) + len(codes[-1]), float(is_target)))
-            pair = np.concatenate(codes)
-            held.append((pair, np.stack([np.concatenate(aimed), np.ones(len(pair))], axis=1)))
-            held = [merged()]
-            if len(held[0][0]) > HELD:
-                yield out(*held.pop())
-        if held:
-            yield out(*held.pop())
+                found = _codes(text)
+                held[is_target] += found
+                size += sum(map(len, found))
+                if size > HELD:
+                    yield out()
+                    held, size = {False: [], True: []}, 0
+        yield out()
 
     marked = docs.select("doc_id", "text").join(
         target.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left").select(
         "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = (marked.mapInArrow(count, "code bigint, target bigint, background bigint").groupBy("code")
-              .agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-    counts = stored(counts, "bigram-counts")
-    single, pairs = np.zeros((width, 2)), counts.where("code >= 0")
-    for r in counts.where("code < 0").collect():
-        single[-1 - r["code"]] = r["target"], r["background"]
-    least = single[:, 1].sum() / PAIR_SHARE
-    kept = pairs.where(F.col("background") >= least).toArrow()
-    codes = kept.column("code").to_numpy()
-    order = np.argsort(codes)
-    table = np.stack([kept.column(c).to_numpy() for c in ("target", "background")], axis=1)
-    return Models(words, single, codes[order], table[order].astype(np.float32))
+    counts = stored(marked.mapInArrow(count, "code bigint, target bigint, background bigint").groupBy("code")
+                    .agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "bigram-counts")
+    sums = counts.where("code % 2 = 0").agg(F.sum("target"), F.sum("background"), F.count("*")).first()
+    return Models(counts, np.array([sums[0] or 0, sums[1] or 0]), sums[2])
+
+
+def _chunked(docs: DataFrame, kind: str) -> DataFrame:
+    """``docs`` with the number of the chunk that each row belongs to."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = uuid.uuid4().int >> 65, 0
+        for part in slices(batches, 64):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part), pa.int64()), *part.columns],
+                                             ["chunk", "doc_id", "text"])
+            size += part.column("text").nbytes
+            if size > CHUNK_CHARS:
+                chunk, size = uuid.uuid4().int >> 65, 0
+
+    # Chunk numbers are random, so they are written before anything refers to them.
+    return stored(docs.select("doc_id", "text").mapInArrow(deal, f"chunk bigint, doc_id {kind}, text string"),
+                  "bigram-chunks")
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
@@ -138,19 +102,49 @@ def score(docs: DataFrame, models: Models) -> DataFrame:
 
     Losses are means per word in nats.  Texts without words have null losses.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
+    n_words, width = models.n_words, models.n_distinct + 1
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = None, []
+
+        def out() -> pa.RecordBatch:
+            codes = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), chunk or 0)), pa.array(codes)], ["chunk", "code"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            ids = [sent.value.ids(t) for t in part.column("text").to_pylist()]
-            n = np.array([len(i) for i in ids], np.int64)
-            losses = np.stack([sent.value.losses(i) for i in ids]) / np.maximum(n, 1)[:, None]
-            none = n == 0
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n), pa.array(losses[:, 0], mask=none), pa.array(losses[:, 1], mask=none),
-                 pa.array(losses[:, 0] - losses[:, 1], mask=none)],
-                ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
+            for number, text in zip(part.column("chunk").to_pylist(), part.column("text").to_pylist()):
+                if number != chunk:
+                    yield out()
+                    chunk, held = number, []
+                held += _codes(text)
+        yield out()
+
+    def run(texts: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known.column("code").to_numpy())
+        # The last entry takes the look-ups beyond the largest code.
+        codes = np.append(known.column("code").to_numpy()[order], np.iinfo(np.int64).max)
+        counts = np.stack([np.append(known.column(c).to_numpy()[order], 0) for c in ("target", "background")], axis=1)
+
+        def counted(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(codes, wanted)
+            return np.where((codes[at] == wanted)[:, None], counts[at], 0)
+
+        lengths, losses = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2))
+        for i, text in enumerate(texts.column("text").to_pylist()):
+            words, pairs = _codes(text)
+            single = counted(words)
+            likely = (single + 1) / (n_words + width)
+            if n_words[1]:
+                after = counted(pairs) / np.maximum(single[:-1], 1)
+                likely[1:] = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * likely[1:]
+            lengths[i], losses[i] = len(words), -np.log(likely).sum(axis=0) / max(len(words), 1)
+        none = lengths == 0
+        return pa.table([texts.column("doc_id"), pa.array(lengths), pa.array(losses[:, 0], mask=none),
+                         pa.array(losses[:, 1], mask=none), pa.array(losses[:, 0] - losses[:, 1], mask=none)],
+                        ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words bigint, target_loss double, "
-                                                         "background_loss double, difference double")
+    chunks = _chunked(docs, kind)
+    answers = chunks.select("chunk", "text").mapInArrow(ask, "chunk bigint, code bigint").join(models.counts, "code")
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        run, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, difference double")
