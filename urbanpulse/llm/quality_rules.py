@@ -1,9 +1,9 @@
-"""Quality rules: plain counts, and how far a text's histograms are from those of a language.
+"""Quality rules: plain counts, and how far a text's histograms are from those of its language.
 
 Prose of one language spreads its characters over classes, and its words over the language's most
-common ones, in much the same way everywhere.  Each text's two histograms are compared with every
-language's by Jensen-Shannon distance; the nearest language counts.  Short texts scatter widely,
-so a histogram takes part only from a minimum length on.
+common ones, in much the same way everywhere.  Each text's two histograms are compared with those of
+its own language by Jensen-Shannon distance, so other languages never decide about it.  Short texts
+scatter widely, so a histogram takes part only from a minimum length on.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ SYMBOLS = "#*$%&|<>"
 CLASSES = [r"a-z\p{Ll}", r"\p{Lu}", r"\p{N}", SYMBOLS, ".,;:!?'\"()-"]
 MIN_CLASS_CHARS, MIN_COMMON_WORDS = 200, 100
 MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.30, 0.24
-#: Languages with fewer documents than this share give no reference, so there are 100 at most.
-MIN_LANGUAGE_SHARE = 0.01
+#: From so many words on a language's mean histogram is stable, however large the rest of the corpus is.
+MIN_LANGUAGE_WORDS = 10_000
 WINDOW = 5
 
 
@@ -84,56 +84,51 @@ def _with_rest(counts: Column, total: Column) -> Column:
     return F.concat(counts, F.array(total - F.aggregate(counts, F.lit(0), lambda a, x: a + x)))
 
 
-def references(measured: DataFrame) -> dict[str, list[list[float]]]:
-    """For ``classes`` and ``common`` the mean histogram of each language, from all documents.
+def references(measured: DataFrame) -> DataFrame:
+    """``lang, usual_classes, usual_common``: mean histograms of every language with enough words.
 
-    Each document weighs the same.  The result is a few hundred numbers, whatever the input.
+    Each document weighs the same.
     """
-    shares = measured.groupBy("lang").count().collect()
-    total = sum(r["count"] for r in shares)
-    langs = [r["lang"] for r in shares if r["lang"] is not None and r["count"] >= MIN_LANGUAGE_SHARE * total]
-    found = {}
-    for name in ("classes", "common"):
-        size = F.aggregate(name, F.lit(0), lambda a, x: a + x)
-        rows = (measured.where(F.col("lang").isin(langs) & (size > 0))
-                .select("lang", F.posexplode(F.transform(name, lambda x: x / size)).alias("k", "share"))
-                .groupBy("lang", "k").agg(F.avg("share").alias("share")).orderBy("lang", "k").collect())
-        found[name] = [[r["share"] for r in rows if r["lang"] == lang] for lang in sorted({r["lang"] for r in rows})]
-    return found
-
-
-def nearest(counts: Column, known: list[list[float]]) -> Column:
-    """Jensen-Shannon distance (0 to 1) from a histogram to the nearest of ``known``; null if it is empty."""
-    def term(a: Column, mean: Column) -> Column:
-        return F.when(a > 0, a * F.log2(a / mean)).otherwise(F.lit(0.0))
+    def usual(name: str, size: int) -> Column:
+        return F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)]).alias(f"usual_{name}")
 
-    def distance(shares: Column, reference: list[float]) -> Column:
-        parts = F.zip_with(shares, F.array(*map(F.lit, reference)),
-                           lambda p, q: term(p, (p + q) / 2) + term(q, (p + q) / 2))
-        return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2))
+    shares = measured.where("lang is not null").select("lang", "n_words", *[_shares(F.col(c)).alias(c) for c in ("classes", "common")])
+    return (shares.groupBy("lang").agg(F.sum("n_words").alias("n"), usual("classes", len(CLASSES) + 1),
+                                       usual("common", len(COMMON_WORDS) + 1))
+            .where(F.col("n") >= MIN_LANGUAGE_WORDS).drop("n"))
 
+
+def _shares(counts: Column) -> Column:
+    """A histogram that sums up to one; null if it is empty."""
     total = F.aggregate(counts, F.lit(0), lambda a, x: a + x)
-    shares = bind(total, lambda n: F.transform(counts, lambda x: x / n))
-    if not known:
-        return F.lit(None).cast("double")
-    return F.when(total > 0, bind(shares, lambda s: F.array_min(F.array(*[distance(s, r) for r in known]))))
+    return bind(total, lambda n: F.when(n > 0, F.transform(counts, lambda x: x / n)))
+
+
+def distance(counts: Column, usual: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) from a histogram to a mean one; null if either is missing."""
+    def term(a: Column, mean: Column) -> Column:
+        return F.when(a > 0, a * F.log2(a / mean)).otherwise(F.lit(0.0))
+
+    parts = F.zip_with(_shares(counts), usual, lambda p, q: term(p, (p + q) / 2) + term(q, (p + q) / 2))
+    return bind(F.aggregate(parts, F.lit(0.0), lambda a, x: a + x) / 2,
+                lambda d: F.when(d.isNotNull(), F.sqrt(F.greatest(F.lit(0.0), d))))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict for every row of ``docs`` (``doc_id, text, lang``).
 
     ``base_failed``: fewer than ten words, or over a fifth of them in repeated runs of five.
-    ``kept``: not that, and each histogram of a long enough text is near some language's.
+    ``kept``: not that, and each histogram of a long enough text is near its language's.
     Null and empty texts have no words and fail; repeated rows are judged each; other columns are
-    ignored; without any labelled language only the counts decide.
+    ignored; where a text has no language, or one of too few words, only the counts decide.
     """
     measured = stored(measures(docs), "quality-measures")
-    known = references(measured)
+    known = stored(references(measured), "quality-references")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (((F.col("word_chars") >= MIN_CLASS_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
            | ((F.col("n_words") >= MIN_COMMON_WORDS) & (F.col("word_distance") > MAX_WORD_DISTANCE)))
     longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return (measured.select("doc_id", *[F.col(c).cast("bigint").alias(c) for c in longs], failed.alias("base_failed"),
-                            nearest(F.col("classes"), known["classes"]).alias("class_distance"),
-                            nearest(F.col("common"), known["common"]).alias("word_distance"))
+    return (measured.join(known, "lang", "left").select("doc_id", *[F.col(c).cast("bigint").alias(c) for c in longs], failed.alias("base_failed"),
+                            distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
+                            distance(F.col("common"), F.col("usual_common")).alias("word_distance"))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))))
