@@ -34,7 +34,7 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("page_id").alias("rank"), F.col("url").alias("target_uri"), F.col("html").alias("payload")))
     folder = new_run_dir(spark, "warc")
     archives = warc.write_monolithic(records, f"{folder}/monolithic")
-    found = warc.read_records(warc.normalise(archives, f"{folder}/members"))
+    found = warc.read_records(warc.require_whole(warc.normalise(archives, f"{folder}/members"), archives))
     number = lambda c: F.expr(f"try_cast(substring_index({c}, ':', -1) as bigint)")
     return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                         "record_type", number("refers_to").alias("refers_to"))

@@ -169,6 +169,22 @@ class _Counted:
         return len(data)
 
 
+def rewrite_archive(source: BinaryIO, target: BinaryIO, index: BinaryIO) -> tuple[int, str | None]:
+    """Rewrite one archive and its index; returns the number of records and what is wrong with the stream.
+
+    Only damage to the stream itself is reported.  Faults of the storage are raised, so that the task
+    fails and runs again.
+    """
+    n = 0
+    try:
+        for entry in rewrite_members(source, _Counted(target)):
+            index.write(("\t".join(map(str, entry)) + "\n").encode())
+            n += 1
+    except (EOFError, ValueError, KeyError, gzip.BadGzipFile, zlib.error) as fault:
+        return n, f"{type(fault).__name__}: {fault}"
+    return n, None
+
+
 def normalise(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite gzip archives so that every record is a member of its own, with a sidecar index.
 
@@ -182,17 +198,11 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
         for part in slices(batches):
             for uri in part.column("archive").to_pylist():
                 name = f"{folder}/{uuid.uuid4().hex}"
-                n, error = 0, None
                 origin, path = open_folder(uri)
                 with (origin.open_input_stream(path, compression=None) as source,
                       files.open_output_stream(open_folder(f"{name}.warc.gz")[1], compression=None) as target,
                       files.open_output_stream(open_folder(f"{name}.idx")[1], compression=None) as index):
-                    try:
-                        for entry in rewrite_members(source, _Counted(target)):
-                            index.write(("\t".join(map(str, entry)) + "\n").encode())
-                            n += 1
-                    except (EOFError, ValueError, KeyError, OSError, zlib.error) as fault:
-                        error = f"{type(fault).__name__}: {fault}"
+                    n, error = rewrite_archive(source, target, index)
                 yield pa.RecordBatch.from_pylist(
                     [{"archive": f"{name}.warc.gz", "index": f"{name}.idx", "n_records": n, "error": error}],
                     pa.schema([("archive", pa.string()), ("index", pa.string()),
@@ -205,6 +215,17 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                   "warc-normalised")
 
 
+def require_whole(normalised: DataFrame, archives: DataFrame) -> DataFrame:
+    """``normalised``, if it has every record of ``archives`` (``n_records``); raises ValueError otherwise."""
+    damaged = normalised.where("error is not null").first()
+    if damaged:
+        raise ValueError(f"damaged archive, rewritten as {damaged['archive']}: {damaged['error']}")
+    found, written = (df.agg(F.sum("n_records")).first()[0] or 0 for df in (normalised, archives))
+    if found != written:
+        raise ValueError(f"the archives have {written} records, but {found} were read")
+    return normalised
+
+
 def _parsed(member: bytes) -> dict:
     import io
 
