@@ -43,29 +43,44 @@ def lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF)
     return stored(counts.where((idf >= min_idf) & (idf <= max_idf)).select("term"), "imatch-lexicon")
 
 
-def _subset_hashes(found: Column) -> Column:
-    """For each subset of the lexicon the hash of its terms among ``found``, in hexadecimal."""
+def _marked_terms(text: Column) -> Column:
+    """The terms of ``text``, and beside the empty word a hash of all of them, or of a text without words."""
+    whole = lambda words: F.when(F.size(words) > 1, F.xxhash64(F.sort_array(words))).when(text != "", F.xxhash64(text))
+    return bind(terms(text), lambda words: F.transform(words, lambda w: F.struct(
+        F.xxhash64(w).alias("term"), F.when(w == "", whole(words)).alias("whole"))))
+
+
+def _hex(number: Column) -> Column:
+    return F.lower(F.lpad(F.hex(number.bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))
+
+
+def _subset_hashes(found: Column, whole: Column) -> Column:
+    """For each subset of the lexicon the hash of its terms among ``found``, in hexadecimal.
+
+    If no subset has any, all are hashes of ``whole``, or gaps if that is null.
+    """
     masks = F.array(*[F.lit((1 << SHARE_BITS[i % len(SHARE_BITS)]) - 1).cast("bigint") for i in range(SUBSETS)])
     held = bind(F.sort_array(found), lambda all_terms: F.transform(masks, lambda mask, i: F.filter(
         all_terms, lambda t: F.xxhash64(t, i).bitwiseAND(mask) == 0)))
-    return F.transform(held, lambda some: F.when(F.size(some) == 0, F.lit(NO_TERM)).otherwise(
-        F.lower(F.lpad(F.hex(F.xxhash64(some).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))))
+    return bind(held, lambda subsets: F.when(
+        whole.isNotNull() & F.forall(subsets, lambda some: F.size(some) == 0),
+        F.transform(masks, lambda _, i: _hex(F.xxhash64(whole, i)))).otherwise(
+        F.transform(subsets, lambda some: F.when(F.size(some) == 0, F.lit(NO_TERM)).otherwise(_hex(F.xxhash64(some))))))
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and ``fingerprint``: the subsets' hashes joined into one string.
 
-    Equal texts have equal fingerprints.  Null texts count as empty, and a text without a term in
-    the band has only gaps.  ``keys`` tell texts apart; rows that agree on them are taken as one.
+    Equal texts have equal fingerprints.  Null texts count as empty and have only gaps.  A text
+    without a term in any subset is told by all its terms, so only equal content looks equal.  ``keys`` tell texts apart; rows that agree on them are taken as one.
     """
     n_terms = lexicon.count()
     known = lexicon.unionByName(texts.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")))
-    found = (texts.select(*keys, F.explode(terms(F.col("text"))).alias("word"))
-             .select(*keys, F.xxhash64("word").alias("term"))
+    found = (texts.select(*keys, F.inline(_marked_terms(F.col("text"))))
              .join(F.broadcast(known) if n_terms <= MAX_SENT_TERMS else known, "term", "left_semi"))
-    held = found.groupBy(*keys).agg(F.collect_set("term").alias("held"))
+    held = found.groupBy(*keys).agg(F.collect_set("term").alias("held"), F.max("whole").alias("whole"))
     return held.select(*keys, F.array_join(_subset_hashes(
-        F.array_remove("held", F.xxhash64(F.lit("")))), "").alias("fingerprint"))
+        F.array_remove("held", F.xxhash64(F.lit(""))), F.col("whole")), "").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
