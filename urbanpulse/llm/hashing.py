@@ -39,6 +39,14 @@ def parts(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return (prefix[end] - prefix[start]) * INVERSE[start]
 
 
+def _long_hash(word: np.ndarray) -> np.ndarray:
+    """The hash of a word over a block long: its blocks' hashes, chained from its length on."""
+    found = np.array([len(word)], np.uint64)
+    for at in range(0, len(word), BLOCK):
+        found = mix(found * np.uint64(BASE) + prefixes(word[at:at + BLOCK])[-1:])
+    return found
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A hash for each word between ASCII white space, in order."""
     raw = np.frombuffer(text.encode(), np.uint8)
@@ -49,11 +57,12 @@ def word_hashes(text: str) -> np.ndarray:
         return mix(parts(prefixes(raw), starts, ends)) if len(starts) else np.zeros(0, np.uint64)
     found, at = [], 0
     while at < len(starts):
-        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK, "right")))
         origin = starts[at]
-        # A single word over a block long is told by its first block.
-        block = raw[origin:min(ends[stop - 1], origin + BLOCK)]
-        found.append(mix(parts(prefixes(block), starts[at:stop] - origin,
-                               np.minimum(ends[at:stop] - origin, BLOCK))))
+        stop = int(np.searchsorted(ends, origin + BLOCK, "right"))
+        if stop == at:
+            found.append(_long_hash(raw[origin:ends[at]]))
+            at += 1
+            continue
+        found.append(mix(parts(prefixes(raw[origin:ends[stop - 1]]), starts[at:stop] - origin, ends[at:stop] - origin)))
         at = stop
     return np.concatenate(found)
