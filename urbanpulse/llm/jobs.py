@@ -102,12 +102,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, held_out, score, predicted``: quality of every document by its labelled neighbours."""
-    return quality_scores(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+    return quality_scores(load_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the labelled documents among ``docs`` that are not held out, and score all."""
-    model = quality_neighbours.learn(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
+def quality_model(spark: SparkSession, tables_dir: str) -> quality_neighbours.Neighbours:
+    """Learn from all labelled documents that are not held out."""
+    docs, labels = (load_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return quality_neighbours.learn(docs, labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(docs: DataFrame, model: quality_neighbours.Neighbours) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``."""
     return quality_neighbours.score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
