@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from urbanpulse.llm import (cross_entropy, imatch, near_duplicates, packing, pieces, quality_neighbours, quality_rules,
-                            repeated_strings, token_counts, warc)
+from urbanpulse.llm import (byte_bpe, cross_entropy, hard_negatives, imatch, near_duplicates, packing, pieces,
+                            quality_neighbours, quality_rules, repeated_strings, token_counts, warc)
 from urbanpulse.llm.common import stored
 from urbanpulse.session import new_run_dir
 from urbanpulse.sources.tables import load_table
@@ -133,3 +133,27 @@ def document_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame
     """What remains of every document without strings of 200 bytes that occur twice, as a digest."""
     cut = repeated_strings.remove_repeats(load_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth embedding and its nearest of the same label, close ones of other labels.
+
+    Components are rounded down to 1/256.  The label of every seventh embedding is moved on by one,
+    as labels that are wrong now and then are what mining has to stand.
+    """
+    table = load_table(spark, tables_dir, "embeddings").where(
+        "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))")
+    rows = table.select(
+        F.col("vec_id").alias("id"),
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+        (F.col("vec_id") % 100 == 0).alias("anchor"))
+    return hard_negatives.mine(rows)
+
+
+def document_byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    encoded = byte_bpe.encode_texts(load_table(spark, tables_dir, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text("utf-8"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

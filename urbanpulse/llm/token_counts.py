@@ -21,7 +21,7 @@ from tokenizers import Encoding, Tokenizer
 
 from urbanpulse.llm.common import slices
 
-#: Words whose tokens a worker keeps; the library's default of 10,000 misses most rare words.
+#: Words whose counts a worker keeps.
 WORDS_KEPT = 400_000
 #: White space as Unicode defines it; Python's own class has some control characters too.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -36,7 +36,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if hasattr(tokenizer.model, "_resize_cache"):
-        tokenizer.model._resize_cache(WORDS_KEPT)
+        tokenizer.model._resize_cache(0)  # words are kept here, with their counts alone
     return tokenizer
 
 
@@ -93,25 +93,29 @@ def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int) -> int
     there on is what the whole text would give.
     """
     guard = 2 + max([0, *(len(t.content) for t in tokenizer.get_added_tokens_decoder().values())])
-    total, start, end = 0, 0, min(chunk, len(text))
+    total, start, end, size = 0, 0, min(chunk, len(text)), chunk
     left = tokenizer.encode(text[:end], add_special_tokens=False)
     first = 0  # of the left chunk's tokens, the first not yet counted
     while end < len(text):
-        shared, wanted = overlap, end + chunk - overlap
-        while True:
+        shared, wanted, common = overlap, end + size - overlap, []
+        while not common:
             begin = max(start, end - shared)
-            starts = word_starts(left, start, begin, end)
-            right = tokenizer.encode(text[begin:wanted], add_special_tokens=False)
-            ahead = word_starts(right, begin, begin, end)
-            common = [p for p, k in starts.items() if k >= first and begin < p <= end - guard and p in ahead]
-            if common or begin == start:
+            starts = {p: k for p, k in word_starts(left, start, begin + 1, end - guard).items() if k >= first}
+            if starts or begin == start:
+                right = tokenizer.encode(text[begin:wanted], add_special_tokens=False)
+                ahead = word_starts(right, begin, begin, end)
+                common = [p for p in starts if p in ahead]
+            if begin == start:
                 break
             shared *= 2
         if common:
             cut = common[len(common) // 2]
             total += starts[cut] - first
-            first = ahead[cut]
-        # Without any boundary the right chunk begins where the left one did and replaces it.
+            first, size = ahead[cut], chunk
+        else:
+            # The right chunk begins where the left one did and replaces it.  The next one is twice as
+            # long, so an unbroken text costs in proportion to its length.
+            size *= 2
         left, start, end = right, begin, min(wanted, len(text))
     return total + len(left) - first
 
