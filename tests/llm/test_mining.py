@@ -2,12 +2,15 @@
 
 import os
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from urbanpulse.llm import byte_bpe, cover_tree, hard_negatives, token_counts
+from urbanpulse.llm import byte_bpe, collocations, cover_tree, hard_negatives, token_counts
 
 rng = random.Random(11)
 BYTE_BPE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -116,3 +119,59 @@ def test_counting_an_unbroken_text_encodes_characters_in_proportion_to_its_lengt
         text, watched = "".join(rng.choices("acgt", k=size)), Watched()
         count = token_counts.count_long(watched, text, 1_000, 100)
         assert count == len(watched.inner.encode(text).ids) and watched.n < 5 * size
+
+
+def strongest_phrases(docs, least, top):
+    """What the collocations must be, by counting every phrase in a dictionary."""
+    found, totals = {}, Counter()
+    for text, lang in docs:
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(words)
+            for size in range(1, 5):
+                for i in range(len(words) - size + 1):
+                    found.setdefault(lang or "und", Counter())[tuple(words[i:i + size])] += 1
+    rows = []
+    for lang, counts in found.items():
+        chosen = {p: a for p, a in counts.items() if len(p) > 1 and a >= least}
+        covered = {p[i:j] for p, a in chosen.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1)
+                   if j - i < len(p) and 100 * a >= 80 * counts[p[i:j]]}
+        scored = []
+        for p, a in chosen.items():
+            if p not in covered:
+                score, k = min((2_000_000 * a // (counts[p[:k]] + counts[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), counts[p[:k]], counts[p[k:]]))
+        rows += [(lang, rank, p.decode(), -a, left, right, totals[lang], -score)
+                 for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1)]
+    return sorted(rows)
+
+
+def test_pairs_are_counted_alike_in_dense_and_sparse_tiles(monkeypatch):
+    left, right = (np.minimum(np.random.default_rng(i).geometric(0.02, 5_000), 400) - 1 for i in (1, 2))
+    for bits, dense in ((10, 1 << 17), (4, 30), (4, 1)):
+        monkeypatch.setattr(collocations, "TILE_BITS", bits)
+        monkeypatch.setattr(collocations, "DENSE_FROM", dense)
+        found = list(zip(*(x.tolist() for x in collocations.count_pairs(left, right))))
+        assert {(a, b): n for a, b, n in found} == Counter(zip(left.tolist(), right.tolist())) and len(found) == len({f[:2] for f in found})
+
+
+def test_long_texts_are_split_between_pieces(monkeypatch):
+    monkeypatch.setattr(collocations, "BLOCK_BYTES", 30)
+    text = "one two three, four five. six" * 40
+    batch = pa.RecordBatch.from_pydict({"text": [text, None, text], "lang": ["en", "en", "de"]})
+    blocks = [words for _, words in collocations._blocks([batch])]
+    assert len(blocks) > 20
+    assert sum(int(w.followed.sum()) for w in blocks) == 2 * sum(len(p.split()) - 1 for p in re.split("[.,]", text))
+
+
+def test_collocations_equal_a_plain_count(spark):
+    words = ["New", "york", "city", "of", "the", "a", "É", "\U0001f642", "x\x1cy", "strasse", "STRASSE", "new york city of"]
+    docs = [("".join(rng.choices(words, k=1)[0] + rng.choice([" ", " ", " ", "\t ", ", ", ".", "\r\n"]) for _ in range(60)),
+             rng.choice(["en", "en", "de", None])) for _ in range(60)]
+    docs += [docs[0]] * 20 + [(None, "en"), ("", "fr"), ("... !", "fr"), ("once only", "it"), ("la la la la la la la la", "es")]
+    df = spark.createDataFrame([(*d, "clash", 1) for d in docs], "text string, lang string, phrase string, rank int")
+    found = sorted(map(tuple, collocations.collocations(df.repartition(3), least=5, top=25).collect()))
+    expected = strongest_phrases(docs, 5, 25)
+    assert len(expected) > 60 and found == expected
+    assert collocations.collocations(df.where("false")).count() == 0

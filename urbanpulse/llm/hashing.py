@@ -47,14 +47,12 @@ def _long_hash(word: np.ndarray) -> np.ndarray:
     return found
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A hash for each word between ASCII white space, in order."""
-    raw = np.frombuffer(text.encode(), np.uint8)
-    white = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], white, [True]]).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each of the ascending, separate and non-empty parts of ``raw`` from ``starts`` to ``ends``."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
     if len(raw) <= BLOCK:
-        return mix(parts(prefixes(raw), starts, ends)) if len(starts) else np.zeros(0, np.uint64)
+        return mix(parts(prefixes(raw), starts, ends))
     found, at = [], 0
     while at < len(starts):
         origin = starts[at]
@@ -66,3 +64,11 @@ def word_hashes(text: str) -> np.ndarray:
         found.append(mix(parts(prefixes(raw[origin:ends[stop - 1]]), starts[at:stop] - origin, ends[at:stop] - origin)))
         at = stop
     return np.concatenate(found)
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash for each word between ASCII white space, in order."""
+    raw = np.frombuffer(text.encode(), np.uint8)
+    white = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], white, [True]]).astype(np.int8)))
+    return span_hashes(raw, edges[::2], edges[1::2])

@@ -11,8 +11,8 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from urbanpulse.llm import (byte_bpe, cross_entropy, hard_negatives, imatch, near_duplicates, packing, pieces,
-                            quality_neighbours, quality_rules, repeated_strings, token_counts, warc)
+from urbanpulse.llm import (byte_bpe, collocations, cross_entropy, hard_negatives, imatch, near_duplicates,
+                            packing, pieces, quality_neighbours, quality_rules, repeated_strings, token_counts, warc)
 from urbanpulse.llm.common import stored
 from urbanpulse.session import new_run_dir
 from urbanpulse.sources.tables import load_table
@@ -157,3 +157,8 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: st
                                     tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text("utf-8"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return collocations.collocations(load_table(spark, tables_dir, "documents"))
