@@ -4,16 +4,17 @@ Two bigram models share vocabulary, order and smoothing: one counts the target d
 other all documents.  A document's score is the mean difference of its words' losses under both;
 the lower it is, the more the document resembles the target.
 
-Every word and pair counts, however rare, so the counts stay in a stored table.  Documents are
-scored in chunks: each asks the table for its distinct words and pairs, so a common one is
-looked up once a chunk and no table has to fit into a task.
+Every word and pair counts, however rare.  Documents are dealt to chunks, and each chunk sends its
+distinct words and pairs with their counts to buckets, by ranges of their hashes.  A bucket adds up
+what all chunks sent and answers each in the order in which it asked.  So the counts move once
+there and once back, packed, and no table of them has to fit anywhere.
 """
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,128 +24,138 @@ from urbanpulse.llm.common import slices, stored
 from urbanpulse.llm.hashing import BASE, mix, word_hashes
 
 PAIR_WEIGHT = 0.7
-#: Words and pairs that a task gathers before it counts them and hands them on.
-HELD = 2_000_000
-#: Characters of text scored together.
-CHUNK_CHARS = 2_000_000
+#: Bytes of text in a chunk, and bytes of text whose words and pairs share a bucket, about.
+CHUNK_BYTES, BUCKET_BYTES = 1 << 24, 1 << 24
 
 
 def _codes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's words (even) and of its pairs of neighbouring words (odd), in order."""
     words = word_hashes(" ".join((text or "").lower().split()))
     pairs = mix(words[:-1] * np.uint64(BASE) + words[1:])
-    return (words & ~np.uint64(1)).view(np.int64), (pairs | np.uint64(1)).view(np.int64)
+    return words & ~np.uint64(1), pairs | np.uint64(1)
 
 
-@dataclass
-class Models:
-    """Stored ``counts`` (``code, target, background``) of words and pairs, and both models' sums."""
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers in compressed form: all lowest bytes first, then the next ones."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-    counts: DataFrame
-    n_words: np.ndarray
-    n_distinct: int
 
+def unpacked(raw: bytes) -> np.ndarray:
+    n = int.from_bytes(raw[:8], "little")
+    planes = np.frombuffer(pa.decompress(raw[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
-def learn(docs: DataFrame, target: DataFrame) -> Models:
-    """Count words and pairs over every row of ``docs`` (``doc_id, text``), and over those in ``target``.
 
-    ``target`` has the target documents' ``doc_id``.  Null texts have no words; without target
-    documents both models still give finite losses.
-    """
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bool, list[np.ndarray]] = {False: [], True: []}
+def _chunked(marked: DataFrame) -> DataFrame:
+    """``chunk, size, texts``: rows of ``marked`` packed together, many to a chunk."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
 
         def out() -> pa.RecordBatch:
-            aimed, others = (np.concatenate([np.zeros(0, np.int64), *held[k]]) for k in (True, False))
-            codes, place = np.unique(np.concatenate([aimed, others]), return_inverse=True)
+            target = io.BytesIO()
+            with pa.ipc.new_stream(target, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                for part in held:
+                    stream.write_batch(part)
             return pa.RecordBatch.from_arrays(
-                [pa.array(codes), pa.array(np.bincount(place[:len(aimed)], minlength=len(codes))),
-                 pa.array(np.bincount(place, minlength=len(codes)))], ["code", "target", "background"])
-
-        size = 0
-        for part in slices(batches):
-            for text, is_target in zip(part.column("text").to_pylist(), part.column("is_target").to_pylist()):
-                found = _codes(text)
-                held[is_target] += found
-                size += sum(map(len, found))
-                if size > HELD:
-                    yield out()
-                    held, size = {False: [], True: []}, 0
-        yield out()
-
-    marked = docs.select("doc_id", "text").join(
-        target.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left").select(
-        "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    counts = stored(marked.mapInArrow(count, "code bigint, target bigint, background bigint").groupBy("code")
-                    .agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "bigram-counts")
-    sums = counts.where("code % 2 = 0").agg(F.sum("target"), F.sum("background"), F.count("*")).first()
-    return Models(counts, np.array([sums[0] or 0, sums[1] or 0]), sums[2])
-
+                [pa.array([uuid.uuid4().int >> 65]), pa.array([size]), pa.array([target.getvalue()], pa.binary())],
+                ["chunk", "size", "texts"])
 
-def _chunked(docs: DataFrame, kind: str) -> DataFrame:
-    """``docs`` with the number of the chunk that each row belongs to."""
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = uuid.uuid4().int >> 65, 0
         for part in slices(batches, 64):
-            yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(part), pa.int64()), *part.columns],
-                                             ["chunk", "doc_id", "text"])
+            held.append(part)
             size += part.column("text").nbytes
-            if size > CHUNK_CHARS:
-                chunk, size = uuid.uuid4().int >> 65, 0
+            if size > CHUNK_BYTES:
+                yield out()
+                held, size = [], 0
+        if held:
+            yield out()
 
     # Chunk numbers are random, so they are written before anything refers to them.
-    return stored(docs.select("doc_id", "text").mapInArrow(deal, f"chunk bigint, doc_id {kind}, text string"),
-                  "bigram-chunks")
+    return stored(marked.mapInArrow(deal, "chunk bigint, size bigint, texts binary"), "bigram-chunks")
 
 
-def score(docs: DataFrame, models: Models) -> DataFrame:
-    """``doc_id, n_words, target_loss, background_loss, difference`` for every row of ``docs``.
+def _read(texts: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A chunk's rows, the codes of all their words and pairs, and how many codes each row has."""
+    rows = pa.ipc.open_stream(texts).read_all()
+    codes = [np.concatenate(_codes(text.as_py())) for text in rows.column("text")]
+    return rows, np.concatenate(codes), np.array([len(c) for c in codes])
 
-    Losses are means per word in nats.  Texts without words have null losses.
-    """
-    n_words, width = models.n_words, models.n_distinct + 1
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held = None, []
+def _edges(codes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Where each bucket's part of ascending codes starts, and where the last ends."""
+    limits = np.array([(b << 64) // n_buckets for b in range(n_buckets)], np.uint64)
+    return np.append(np.searchsorted(codes, limits), len(codes))
 
-        def out() -> pa.RecordBatch:
-            codes = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), chunk or 0)), pa.array(codes)], ["chunk", "code"])
 
-        for part in slices(batches):
-            for number, text in zip(part.column("chunk").to_pylist(), part.column("text").to_pylist()):
-                if number != chunk:
-                    yield out()
-                    chunk, held = number, []
-                held += _codes(text)
-        yield out()
+def score(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id, n_words, target_loss, background_loss, difference`` for every row of ``docs`` (``doc_id, text``).
+
+    ``target`` has the ``doc_id`` of the target documents among them.  Losses are means per word in
+    nats.  Texts without words, null ones too, have null losses.  Repeated rows count and are scored
+    each; without target documents both models still give finite losses.
+    """
+    marked = docs.select("doc_id", "text").join(
+        target.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    chunks = _chunked(marked)
+    n_buckets = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, texts in ((c, t.as_py()) for b in batches for c, t in zip(b.column("chunk"), b.column("texts"))):
+            rows, codes, sizes = _read(texts)
+            aimed = np.repeat(rows.column("is_target").to_numpy(), sizes)
+            codes, place, n = np.unique(codes, return_inverse=True, return_counts=True)
+            of_target = np.bincount(place[aimed], minlength=len(codes))
+            edges = _edges(codes, n_buckets)
+            for bucket in np.flatnonzero(np.diff(edges)).tolist():
+                part = slice(edges[bucket], edges[bucket + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk.as_py()]), pa.array([bucket]), pa.array([packed(np.diff(codes[part], prepend=np.uint64(0)))]),
+                     pa.array([packed(of_target[part])]), pa.array([packed(n[part])])],
+                    ["chunk", "bucket", "codes", "target", "background"])
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        codes = [np.cumsum(unpacked(c.as_py()), dtype=np.uint64) for c in asked.column("codes")]
+        edges = np.cumsum([0, *map(len, codes)])
+        distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
+        words, found, sums = distinct & np.uint64(1) == 0, [], []
+        for side in ("target", "background"):
+            counts = np.concatenate([unpacked(n.as_py()) for n in asked.column(side)]).astype(np.float64)
+            totals = np.bincount(place, counts).astype(np.int64)  # exact up to 2^53
+            sums.append(int(totals[words].sum()))
+            found.append([packed(totals[place[a:b]]) for a, b in zip(edges, edges[1:])])
+        # The row without a chunk has the sums of this bucket's words.
+        return pa.table({"chunk": pa.array([*asked.column("chunk").to_pylist(), None], pa.int64()),
+                         "bucket": pa.array([asked.column("bucket")[0].as_py()] * (len(asked) + 1), pa.int64()),
+                         "target": pa.array([*found[0], None], pa.binary()), "background": pa.array([*found[1], None], pa.binary()),
+                         "sums": pa.array([None] * len(asked) + [[*sums, int(words.sum())]], pa.list_(pa.int64()))})
+
+    answers = stored(chunks.select("chunk", "texts").mapInArrow(
+        ask, "chunk bigint, bucket bigint, codes binary, target binary, background binary").groupBy("bucket").applyInArrow(
+        add_up, "chunk bigint, bucket bigint, target binary, background binary, sums array<bigint>"), "bigram-counts")
+    sums = answers.where("chunk is null").agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(3)]).first()
+    n_words, width = np.array(sums[:2]), sums[2] + 1
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known.column("code").to_numpy())
-        # The last entry takes the look-ups beyond the largest code.
-        codes = np.append(known.column("code").to_numpy()[order], np.iinfo(np.int64).max)
-        counts = np.stack([np.append(known.column(c).to_numpy()[order], 0) for c in ("target", "background")], axis=1)
-
-        def counted(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(codes, wanted)
-            return np.where((codes[at] == wanted)[:, None], counts[at], 0)
-
-        lengths, losses = np.zeros(len(texts), np.int64), np.zeros((len(texts), 2))
-        for i, text in enumerate(texts.column("text").to_pylist()):
-            words, pairs = _codes(text)
-            single = counted(words)
+        rows, codes, sizes = _read(texts.column("texts")[0].as_py())
+        place = np.unique(codes, return_inverse=True)[1]
+        known = known.sort_by("bucket")
+        counts = np.stack([np.concatenate([np.zeros(0, np.uint64), *(unpacked(n.as_py()) for n in known.column(side))])
+                           for side in ("target", "background")], axis=1).astype(np.int64)
+        lengths, losses, at = (sizes + 1) // 2, np.zeros((len(rows), 2)), 0
+        for i, (size, length) in enumerate(zip(sizes.tolist(), lengths.tolist())):
+            found = counts[place[at:at + size]]
+            at += size
+            single, pairs = found[:length], found[length:]
             likely = (single + 1) / (n_words + width)
-            if n_words[1]:
-                after = counted(pairs) / np.maximum(single[:-1], 1)
-                likely[1:] = PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * likely[1:]
-            lengths[i], losses[i] = len(words), -np.log(likely).sum(axis=0) / max(len(words), 1)
+            likely[1:] = PAIR_WEIGHT * (pairs / np.maximum(single[:-1], 1)) + (1 - PAIR_WEIGHT) * likely[1:]
+            losses[i] = -np.log(likely).sum(axis=0) / max(length, 1)
         none = lengths == 0
-        return pa.table([texts.column("doc_id"), pa.array(lengths), pa.array(losses[:, 0], mask=none),
+        return pa.table([rows.column("doc_id"), pa.array(lengths), pa.array(losses[:, 0], mask=none),
                          pa.array(losses[:, 1], mask=none), pa.array(losses[:, 0] - losses[:, 1], mask=none)],
                         ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    chunks = _chunked(docs, kind)
-    answers = chunks.select("chunk", "text").mapInArrow(ask, "chunk bigint, code bigint").join(models.counts, "code")
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    return chunks.select("chunk", "texts").groupBy("chunk").cogroup(
+        answers.where("chunk is not null").select("chunk", "bucket", "target", "background").groupBy("chunk")).applyInArrow(
         run, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, difference double")

@@ -121,7 +121,7 @@ def document_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss of every document under models of good documents and of all, and their difference."""
     docs, labels = (load_table(spark, tables_dir, t) for t in ("documents", "labels"))
     good = labels.where(~held_out() & (F.col("quality") == 1)).select("doc_id")
-    return cross_entropy.score(docs, cross_entropy.learn(docs, good)).withColumn("held_out", held_out())
+    return cross_entropy.score(docs, good).withColumn("held_out", held_out())
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
