@@ -25,6 +25,8 @@ DIMENSIONS, NEIGHBOURS, SHARPNESS = 64, 25, 4
 PRIOR_VOTES = 5.0
 #: Labelled documents to learn from, at most: those with the smallest hashes of their ids.
 MAX_LABELLED = 8_000
+#: Rows that are widened to full precision at a time while fitting.
+FIT_ROWS = 512
 
 
 def term_vector(text: str) -> np.ndarray:
@@ -52,12 +54,18 @@ class Neighbours:
 
     @classmethod
     def fit(cls, terms: np.ndarray, labels: np.ndarray) -> Neighbours:
-        n = len(terms)
-        weights = np.log((1 + n) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
-        weighted = _unit(terms * weights)
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
-        projection = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-        return cls(weights, projection, _unit(weighted @ projection), labels.astype(np.float32))
+        """Learn from rows of ``terms``, which stay in half precision; larger copies are made of blocks only."""
+        n, width = terms.shape
+        blocks = [slice(at, at + FIT_ROWS) for at in range(0, n, FIT_ROWS)]
+        seen = sum(((terms[b] > 0).sum(axis=0) for b in blocks), np.zeros(width, np.int64))
+        weights = np.log((1 + n) / (1 + seen)).astype(np.float32) + np.float32(0.1)
+        products = np.zeros((width, width), np.float32)
+        for b in blocks:
+            weighted = _unit(terms[b] * weights)
+            products += weighted.T @ weighted
+        projection = np.linalg.eigh(products)[1][:, ::-1][:, :DIMENSIONS].copy()
+        vectors = [_unit(_unit(terms[b] * weights) @ projection) for b in blocks]
+        return cls(weights, projection, np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *vectors]), labels.astype(np.float32))
 
     def score(self, terms: np.ndarray) -> np.ndarray:
         if not len(self.labels):
@@ -85,9 +93,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(rows, pa.binary())], ["label", "terms"])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("label").cast("double"), "text").mapInArrow(vectors, "label double, terms binary").collect())
-    terms = np.array([np.frombuffer(r["terms"], np.float16) for r in rows], np.float32)
-    return Neighbours.fit(terms.reshape(-1, (1 << COLUMN_BITS) + 1), np.array([r["label"] for r in rows]))
+            .select(F.col("label").cast("double"), "text").mapInArrow(vectors, "label double, terms binary").toArrow())
+    terms = np.empty((len(rows), (1 << COLUMN_BITS) + 1), np.float16)
+    for i, raw in enumerate(rows.column("terms")):
+        terms[i] = np.frombuffer(raw.as_buffer(), np.float16)
+    return Neighbours.fit(terms, rows.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: Neighbours) -> DataFrame:
