@@ -7,9 +7,9 @@ import re
 from pyspark.sql import Column, functions as F
 
 # Optionally signed run of decimal digits.
-INT_TEXT = r"^[+-]?[0-9]+$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
 # Optionally signed decimal number with an optional fraction ("-8.45", "51.", ".5").
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,11 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, functions as F
 
 # 24-hour clock time with two-digit parts: 00:00:00 to 23:59:59.
-CLOCK_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Day/month/year with one- or two-digit day and month and a four-digit year.
-DMY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DMY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # dd-MM-yyyy HH:mm:ss, the dock feed's instant layout.
-DOCK_INSTANT_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DOCK_INSTANT_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,23 +1,34 @@
 """Named jobs over a folder of typed tables: ``job(spark, tables_dir) -> DataFrame``.
 
 Each job loads the tables it needs from ``tables_dir`` (one ``<name>.parquet``
-per table) and returns its analysis with the default parameters, lazily.  The
-ingest jobs and the accident report are whole jobs: they write their outputs
-into a fresh folder below the shared checkpoint folder, which the session must
-name, and return the stored result.  The same names are accepted by
-``python -m urbanpulse.cli``.
+per table) and returns its analysis, lazily; a plain analysis takes its
+parameters by name, such as ``stop=240101``.  The ingest jobs, the load and the
+accident report are whole jobs: they write their outputs into a fresh folder
+below the shared checkpoint folder, which the session must name, and return the
+stored result.  The same names are accepted by ``python -m urbanpulse.cli``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.plans import accidents as acc
 from urbanpulse.plans import arrivals as arr
 from urbanpulse.plans import docks, feeds, reports
 from urbanpulse.session import new_run_dir
-from urbanpulse.sources import ingest, tables
-from urbanpulse.sources.sinks import write_ingest
+from urbanpulse.sources import ingest, load, tables
+
+
+def _job(plan: Callable[..., DataFrame], *inputs: Callable[[SparkSession, str], DataFrame]) -> Callable[..., DataFrame]:
+    """An analysis as a job over a folder of tables; options are passed on to ``plan``."""
+    def run(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+        return plan(*(read(spark, tables_dir) for read in inputs), **options)
+
+    run.__name__ = run.__qualname__ = plan.__name__
+    run.__doc__, run.plan = plan.__doc__, plan
+    return run
 
 
 def _readings(spark: SparkSession, d: str) -> DataFrame:
@@ -34,130 +45,40 @@ def _persons(spark: SparkSession, d: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, label: str, result: ingest.IngestResult) -> DataFrame:
     """Write typed rows and quarantine; without a shared folder to write to, this fails."""
-    out = new_run_dir(spark, label)
-    write_ingest(result, f"{out}/rows", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    return load.store_ingest(result, new_run_dir(spark, label)).rows
 
 
 # --- docks ------------------------------------------------------------------------------------
-def dock_reading_count(spark, d):
-    return docks.dock_reading_count(_readings(spark, d))
-
-
-def dock_station_count(spark, d):
-    return docks.dock_station_count(_readings(spark, d))
-
-
-def dock_station_count_approx(spark, d):
-    return docks.dock_station_count_approx(_readings(spark, d))
-
-
-def dock_station_names(spark, d):
-    return docks.dock_station_names(_readings(spark, d))
-
-
-def dock_stations_by_longitude(spark, d):
-    return docks.dock_stations_by_longitude(_readings(spark, d))
-
-
-def dock_station_mean_bikes(spark, d):
-    return docks.dock_station_mean_bikes(_readings(spark, d))
-
-
-def dock_station_mean_docks(spark, d):
-    return docks.dock_station_mean_docks(_readings(spark, d))
-
-
-def dock_empty_readings(spark, d):
-    return docks.dock_empty_readings(_readings(spark, d))
-
-
-def dock_full_readings(spark, d):
-    return docks.dock_full_readings(_readings(spark, d))
-
-
-def dock_top_empty_stations(spark, d):
-    return docks.dock_top_empty_stations(_readings(spark, d))
-
-
-def dock_operative_day_readings(spark, d):
-    return docks.dock_operative_day_readings(_readings(spark, d))
-
-
-def dock_daily_total(spark, d):
-    return docks.dock_daily_total(_readings(spark, d))
-
-
-def dock_hourly_mean(spark, d):
-    return docks.dock_hourly_mean(_readings(spark, d))
-
-
-def dock_run_outs(spark, d):
-    return docks.dock_run_outs(_readings(spark, d))
-
-
-def dock_reading_gaps(spark, d):
-    return docks.dock_reading_gaps(_readings(spark, d))
-
-
-def dock_unique_reading_count(spark, d):
-    return docks.dock_unique_reading_count(_readings(spark, d))
-
-
-def dock_duplicate_readings(spark, d):
-    return docks.dock_duplicate_readings(_readings(spark, d))
-
-
-def dock_run_outs_all_days(spark, d):
-    return docks.dock_run_outs_all_days(_readings(spark, d))
-
-
-def dock_run_out_spells(spark, d):
-    return docks.dock_run_out_spells(_readings(spark, d))
-
-
-def dock_leaders_all_scrapes(spark, d):
-    return docks.dock_leaders_all_scrapes(_readings(spark, d))
-
-
-def dock_hourly_mean_all_days(spark, d):
-    return docks.dock_hourly_mean_all_days(_readings(spark, d))
-
-
-def dock_station_daily_profile(spark, d):
-    return docks.dock_station_daily_profile(_readings(spark, d))
-
-
-def dock_feed_quality(spark, d):
-    return docks.dock_feed_quality(_readings(spark, d))
-
-
-def dock_station_moves(spark, d):
-    return docks.dock_station_moves(_readings(spark, d))
-
-
-def dock_run_out_starts_by_hour(spark, d):
-    return docks.dock_run_out_starts_by_hour(_readings(spark, d))
-
-
-def dock_run_out_summary(spark, d):
-    return docks.dock_run_out_summary(_readings(spark, d))
-
-
-def dock_availability_by_hour(spark, d):
-    return docks.dock_availability_by_hour(_readings(spark, d))
-
-
-def dock_best_station(spark, d):
-    return docks.dock_best_station(_readings(spark, d), tables.probe_times(spark, d))
-
-
-def dock_best_stations_tied(spark, d):
-    return docks.dock_best_stations_tied(_readings(spark, d), tables.probe_times(spark, d))
-
-
-def dock_readings_at_probes(spark, d):
-    return docks.dock_readings_at_probes(_readings(spark, d), tables.probe_times(spark, d))
+dock_reading_count = _job(docks.dock_reading_count, _readings)
+dock_station_count = _job(docks.dock_station_count, _readings)
+dock_station_count_approx = _job(docks.dock_station_count_approx, _readings)
+dock_station_names = _job(docks.dock_station_names, _readings)
+dock_stations_by_longitude = _job(docks.dock_stations_by_longitude, _readings)
+dock_station_mean_bikes = _job(docks.dock_station_mean_bikes, _readings)
+dock_station_mean_docks = _job(docks.dock_station_mean_docks, _readings)
+dock_empty_readings = _job(docks.dock_empty_readings, _readings)
+dock_full_readings = _job(docks.dock_full_readings, _readings)
+dock_top_empty_stations = _job(docks.dock_top_empty_stations, _readings)
+dock_operative_day_readings = _job(docks.dock_operative_day_readings, _readings)
+dock_daily_total = _job(docks.dock_daily_total, _readings)
+dock_hourly_mean = _job(docks.dock_hourly_mean, _readings)
+dock_run_outs = _job(docks.dock_run_outs, _readings)
+dock_reading_gaps = _job(docks.dock_reading_gaps, _readings)
+dock_unique_reading_count = _job(docks.dock_unique_reading_count, _readings)
+dock_duplicate_readings = _job(docks.dock_duplicate_readings, _readings)
+dock_run_outs_all_days = _job(docks.dock_run_outs_all_days, _readings)
+dock_run_out_spells = _job(docks.dock_run_out_spells, _readings)
+dock_leaders_all_scrapes = _job(docks.dock_leaders_all_scrapes, _readings)
+dock_hourly_mean_all_days = _job(docks.dock_hourly_mean_all_days, _readings)
+dock_station_daily_profile = _job(docks.dock_station_daily_profile, _readings)
+dock_feed_quality = _job(docks.dock_feed_quality, _readings)
+dock_station_moves = _job(docks.dock_station_moves, _readings)
+dock_run_out_starts_by_hour = _job(docks.dock_run_out_starts_by_hour, _readings)
+dock_run_out_summary = _job(docks.dock_run_out_summary, _readings)
+dock_availability_by_hour = _job(docks.dock_availability_by_hour, _readings)
+dock_best_station = _job(docks.dock_best_station, _readings, tables.probe_times)
+dock_best_stations_tied = _job(docks.dock_best_stations_tied, _readings, tables.probe_times)
+dock_readings_at_probes = _job(docks.dock_readings_at_probes, _readings, tables.probe_times)
 
 
 def dock_station_report(spark, d):
@@ -169,98 +90,35 @@ def dock_day_report(spark, d):
 
 
 # --- arrivals -----------------------------------------------------------------------------------
-def arrival_count(spark, d):
-    return arr.arrival_count(_polls(spark, d))
-
-
-def arrival_service_days(spark, d):
-    return arr.arrival_service_days(_polls(spark, d))
-
-
-def arrival_punctuality(spark, d):
-    return arr.arrival_punctuality(_polls(spark, d))
-
-
-def arrival_timetable(spark, d):
-    return arr.arrival_timetable(_polls(spark, d))
-
-
-def arrival_mean_wait(spark, d):
-    return arr.arrival_mean_wait(_polls(spark, d))
-
-
-def arrival_service_days_by_stop(spark, d):
-    return arr.arrival_service_days_by_stop(_polls(spark, d))
-
-
-def arrival_punctuality_by_stop(spark, d):
-    return arr.arrival_punctuality_by_stop(_polls(spark, d))
-
-
-def arrival_timetable_by_stop(spark, d):
-    return arr.arrival_timetable_by_stop(_polls(spark, d))
-
-
-def arrival_mean_wait_by_stop(spark, d):
-    return arr.arrival_mean_wait_by_stop(_polls(spark, d))
-
-
-def arrival_delay_by_stop_hour(spark, d):
-    return arr.arrival_delay_by_stop_hour(_polls(spark, d))
-
-
-def arrival_duplicate_polls(spark, d):
-    return arr.arrival_duplicate_polls(_polls(spark, d))
-
-
-def arrival_feed_quality(spark, d):
-    return arr.arrival_feed_quality(_polls(spark, d))
-
-
-def arrival_stop_names(spark, d):
-    return arr.arrival_stop_names(_polls(spark, d))
-
-
-def arrival_late_share_by_week(spark, d):
-    return arr.arrival_late_share_by_week(_polls(spark, d))
-
-
-def arrival_prediction_error_by_lead(spark, d):
-    return arr.arrival_prediction_error_by_lead(_polls(spark, d))
-
-
-def arrival_headways(spark, d):
-    return arr.arrival_headways(_polls(spark, d))
+arrival_count = _job(arr.arrival_count, _polls)
+arrival_service_days = _job(arr.arrival_service_days, _polls)
+arrival_punctuality = _job(arr.arrival_punctuality, _polls)
+arrival_timetable = _job(arr.arrival_timetable, _polls)
+arrival_mean_wait = _job(arr.arrival_mean_wait, _polls)
+arrival_service_days_by_stop = _job(arr.arrival_service_days_by_stop, _polls)
+arrival_punctuality_by_stop = _job(arr.arrival_punctuality_by_stop, _polls)
+arrival_timetable_by_stop = _job(arr.arrival_timetable_by_stop, _polls)
+arrival_mean_wait_by_stop = _job(arr.arrival_mean_wait_by_stop, _polls)
+arrival_delay_by_stop_hour = _job(arr.arrival_delay_by_stop_hour, _polls)
+arrival_duplicate_polls = _job(arr.arrival_duplicate_polls, _polls)
+arrival_feed_quality = _job(arr.arrival_feed_quality, _polls)
+arrival_stop_names = _job(arr.arrival_stop_names, _polls)
+arrival_late_share_by_week = _job(arr.arrival_late_share_by_week, _polls)
+arrival_prediction_error_by_lead = _job(arr.arrival_prediction_error_by_lead, _polls)
+arrival_headways = _job(arr.arrival_headways, _polls)
 
 
 def arrival_report(spark, d):
     return reports.arrival_report(_polls(spark, d))
 
 
-
 # --- accidents ----------------------------------------------------------------------------------
-def accident_streets(spark, d):
-    return acc.accident_streets(_persons(spark, d))
-
-
-def accidents_by_weather(spark, d):
-    return acc.accidents_by_weather(_persons(spark, d))
-
-
-def accidents_by_month(spark, d):
-    return acc.accidents_by_month(_persons(spark, d))
-
-
-def accidents_by_age_range(spark, d):
-    return acc.accidents_by_age_range(_persons(spark, d))
-
-
-def accidents_by_district(spark, d):
-    return acc.accidents_by_district(_persons(spark, d))
-
-
-def accidents_by_street(spark, d):
-    return acc.accidents_by_street(_persons(spark, d))
+accident_streets = _job(acc.accident_streets, _persons)
+accidents_by_weather = _job(acc.accidents_by_weather, _persons)
+accidents_by_month = _job(acc.accidents_by_month, _persons)
+accidents_by_age_range = _job(acc.accidents_by_age_range, _persons)
+accidents_by_district = _job(acc.accidents_by_district, _persons)
+accidents_by_street = _job(acc.accidents_by_street, _persons)
 
 
 def accident_report(spark, d):
@@ -270,29 +128,12 @@ def accident_report(spark, d):
     return spark.read.parquet(f"{out}/report")
 
 
-def accidents_by_district_month(spark, d):
-    return acc.accidents_by_district_month(_persons(spark, d))
-
-
-def accident_cases_by_district(spark, d):
-    return acc.accident_cases_by_district(_persons(spark, d))
-
-
-def accident_street_variants(spark, d):
-    return acc.accident_street_variants(_persons(spark, d))
-
-
-def accident_top_streets(spark, d):
-    return acc.accident_top_streets(_persons(spark, d))
-
-
-def accident_street_count_approx(spark, d):
-    return acc.accident_street_count_approx(_persons(spark, d))
-
-
-def accidents_by_vehicle_severity(spark, d):
-    return acc.accidents_by_vehicle_severity(_persons(spark, d))
-
+accidents_by_district_month = _job(acc.accidents_by_district_month, _persons)
+accident_cases_by_district = _job(acc.accident_cases_by_district, _persons)
+accident_street_variants = _job(acc.accident_street_variants, _persons)
+accident_top_streets = _job(acc.accident_top_streets, _persons)
+accident_street_count_approx = _job(acc.accident_street_count_approx, _persons)
+accidents_by_vehicle_severity = _job(acc.accidents_by_vehicle_severity, _persons)
 
 
 # --- raw feeds ----------------------------------------------------------------------------------
@@ -301,6 +142,12 @@ def feed_line_counts(spark, d):
                                    for f in ("dock", "arrival", "accident")})
 
 
+def load_city_feeds(spark, d, out=None):
+    """All three feeds' stored lines as typed tables in a folder that every job can read, counted per file."""
+    lines = {feed: tables.feed_lines(spark, d, feed) for feed in load.FEEDS}
+    return load.load_feeds(lines, out or new_run_dir(spark, "city-feeds"))
+
+
 def ingest_dock_feed(spark, d):
     """Typed readings from the stored dock feed lines; bad lines go to the quarantine."""
     return _ingested(spark, "ingest_dock_feed",

@@ -27,15 +27,20 @@ from urbanpulse.sources.files import drop_header_lines, first_file_header
 
 ON_BAD_MODES = ("quarantine", "drop", "fail")
 # Unsigned run of decimal digits (stop numbers).
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 @dataclass
 class IngestResult:
-    """Typed rows and the quarantined lines (None unless quarantining)."""
+    """Typed rows and the quarantined lines (None unless quarantining).
+
+    ``checked`` has both in one table, each with the other's columns empty and ``valid`` to tell
+    them apart, for writing them in one job.
+    """
 
     rows: DataFrame
     rejected: DataFrame | None
+    checked: DataFrame | None = None
 
 
 def _int_field(text: Column, data_type: str = "int") -> tuple[Column, Column]:
@@ -56,10 +61,14 @@ def _split(parsed: DataFrame, valid: Column, typed: list[Column], on_bad: str,
                               .otherwise(F.raise_error(message).cast("boolean")))
         return IngestResult(rows.select(*typed), None)
     rows = checked.where(F.col("_valid")).select(*typed)
-    rejected = None
-    if on_bad == "quarantine":
-        rejected = checked.where(~F.col("_valid")).select("source_file", "line_no", "line")
-    return IngestResult(rows, rejected)
+    if on_bad == "drop":
+        return IngestResult(rows, None)
+    rejected = checked.where(~F.col("_valid")).select("source_file", "line_no", "line")
+    names = [n for n in rows.columns if n not in ("source_file", "line_no")]
+    together = checked.select(
+        F.col("_valid").alias("valid"), "source_file", "line_no", F.when(~F.col("_valid"), F.col("line")).alias("line"),
+        *[F.when(F.col("_valid"), F.col(n)).alias(n) for n in names])
+    return IngestResult(rows, rejected, together)
 
 
 def ingest_dock_feed(lines: DataFrame, on_bad: str = "quarantine") -> IngestResult:
