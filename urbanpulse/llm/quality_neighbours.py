@@ -9,7 +9,7 @@ with all of them by exact cosine, in blocks, and its nearest neighbours vote by
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from operator import eq
 
 import numpy as np
@@ -92,12 +92,21 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
             rows = [term_vector(t or "").astype(np.float16).tobytes() for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(rows, pa.binary())], ["label", "terms"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("label").cast("double"), "text").mapInArrow(vectors, "label double, terms binary").toArrow())
-    terms = np.empty((len(rows), (1 << COLUMN_BITS) + 1), np.float16)
-    for i, raw in enumerate(rows.column("terms")):
-        terms[i] = np.frombuffer(raw.as_buffer(), np.float16)
-    return Neighbours.fit(terms, rows.column("label").to_numpy())
+    width = (1 << COLUMN_BITS) + 1
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(np.frombuffer(t.as_buffer(), np.float16), y.as_py()) for b in batches for t, y in zip(b.column("terms"), b.column("label"))]
+        terms = np.stack([t for t, _ in rows]) if rows else np.zeros((0, width), np.float16)
+        model = Neighbours.fit(terms, np.array([y for _, y in rows], np.float32))
+        names = [f.name for f in fields(model)]
+        yield pa.RecordBatch.from_arrays([pa.array([getattr(model, n).astype(np.float32).tobytes()]) for n in names], names)
+
+    # At most ``max_labelled`` short rows meet in one task, so the driver only sees the fitted model.
+    row = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+           .select(F.col("label").cast("double"), "text").mapInArrow(vectors, "label double, terms binary").repartition(1)
+           .mapInArrow(fit, ", ".join(f"{f.name} binary" for f in fields(Neighbours))).first())
+    weights, projection, known, marks = (np.frombuffer(value, np.float32) for value in row)
+    return Neighbours(weights, projection.reshape(-1, DIMENSIONS), known.reshape(-1, DIMENSIONS), marks)
 
 
 def score(docs: DataFrame, model: Neighbours) -> DataFrame:
