@@ -25,7 +25,7 @@ from urbanpulse.llm.hashing import BASE, mix, span_hashes
 
 LONGEST, LEAST, KEPT_PERCENT, TOP = 4, 30, 80, 2_000
 #: Text is counted in blocks of about this many bytes.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: A tile has 2^TILE_BITS ranks a side, and is counted densely from this many pairs on.
 TILE_BITS, DENSE_FROM = 10, 1 << 17
 #: Bits of a map of frequent phrases: 16 MB, whatever the corpus.
