@@ -4,12 +4,12 @@ import pytest
 
 from tests.oracle import compare, duck
 from urbanpulse import jobs
-from urbanpulse.plans import accidents, arrivals, docks, feeds
+from urbanpulse.plans import accidents, arrivals, docks, feeds, stations, vehicles
 from urbanpulse.sources import ingest, load
 
 
 def _pairs():
-    for module in (docks, arrivals, accidents, feeds, ingest, load):
+    for module in (docks, arrivals, accidents, feeds, stations, vehicles, ingest, load):
         for attr in dir(module):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[:-4].lower()

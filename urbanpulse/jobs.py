@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.plans import accidents as acc
 from urbanpulse.plans import arrivals as arr
-from urbanpulse.plans import docks, feeds, reports
+from urbanpulse.plans import docks, feeds, reports, stations, vehicles
 from urbanpulse.session import new_run_dir
 from urbanpulse.sources import ingest, load, tables
 
@@ -76,6 +76,9 @@ dock_station_moves = _job(docks.dock_station_moves, _readings)
 dock_run_out_starts_by_hour = _job(docks.dock_run_out_starts_by_hour, _readings)
 dock_run_out_summary = _job(docks.dock_run_out_summary, _readings)
 dock_availability_by_hour = _job(docks.dock_availability_by_hour, _readings)
+dock_station_directory = _job(stations.dock_station_directory, _readings)
+dock_turnover = _job(stations.dock_turnover, _readings)
+dock_nearest_bike_at_run_out = _job(stations.dock_nearest_bike_at_run_out, _readings)
 dock_best_station = _job(docks.dock_best_station, _readings, tables.probe_times)
 dock_best_stations_tied = _job(docks.dock_best_stations_tied, _readings, tables.probe_times)
 dock_readings_at_probes = _job(docks.dock_readings_at_probes, _readings, tables.probe_times)
@@ -106,6 +109,8 @@ arrival_stop_names = _job(arr.arrival_stop_names, _polls)
 arrival_late_share_by_week = _job(arr.arrival_late_share_by_week, _polls)
 arrival_prediction_error_by_lead = _job(arr.arrival_prediction_error_by_lead, _polls)
 arrival_headways = _job(arr.arrival_headways, _polls)
+arrival_vehicle_log = _job(vehicles.arrival_vehicle_log, _polls)
+arrival_excess_wait = _job(vehicles.arrival_excess_wait, _polls)
 
 
 def arrival_report(spark, d):
@@ -131,6 +136,8 @@ def accident_report(spark, d):
 accidents_by_district_month = _job(acc.accidents_by_district_month, _persons)
 accident_cases_by_district = _job(acc.accident_cases_by_district, _persons)
 accident_street_variants = _job(acc.accident_street_variants, _persons)
+accident_streets_folded = _job(acc.accident_streets_folded, _persons)
+accident_vehicle_conflicts = _job(acc.accident_vehicle_conflicts, _persons)
 accident_top_streets = _job(acc.accident_top_streets, _persons)
 accident_street_count_approx = _job(acc.accident_street_count_approx, _persons)
 accidents_by_vehicle_severity = _job(acc.accidents_by_vehicle_severity, _persons)

@@ -7,7 +7,7 @@ exact text: case, accents and trailing spaces make separate streets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from urbanpulse.functions.text import fold_spacing_and_case
 from urbanpulse.operators.aggregates import approx_unique, count_by
@@ -130,6 +130,58 @@ SELECT folded, list_sort(list(DISTINCT street)) AS variants,
 FROM f GROUP BY folded HAVING count(DISTINCT street) > 1"""
 
 
+def accident_streets_folded(accidents: DataFrame) -> DataFrame:
+    """``street, n, n_variants, variants``: streets ranked after folding their spellings.
+
+    Case, spacing and a leading ``CALL.`` for ``CALLE`` make no other street; accents and other
+    abbreviations do.  ``variants`` holds the spellings found, of which a street has few.
+    """
+    folded = F.regexp_replace(fold_spacing_and_case("street"), r"^call\.( |\z)", "calle$1")
+    streets = count_by(accidents, "street").groupBy(folded.alias("folded")).agg(
+        F.sum("n").alias("n"), F.count("street").cast("int").alias("n_variants"),
+        F.sort_array(F.collect_list("street")).alias("variants"))
+    return sort_by_measure(streets.withColumnRenamed("folded", "street"), "n", ["street"])
+
+
+ACCIDENT_STREETS_FOLDED_SQL = r"""
+WITH f AS (SELECT street AS spelling,
+                  regexp_replace(lower(regexp_replace(regexp_replace(street, '^\s+|\s+$', '', 'g'),
+                                                      '\s+', ' ', 'g')), '^call\.( |$)', 'calle\1') AS street
+           FROM accident_persons)
+SELECT street, count(*) AS n, CAST(count(DISTINCT spelling) AS INTEGER) AS n_variants,
+       list_sort(list(DISTINCT spelling)) AS variants
+FROM f GROUP BY street ORDER BY n DESC, street"""
+
+
+def accident_vehicle_conflicts(accidents: DataFrame) -> DataFrame:
+    """``vehicle_a, vehicle_b, n_cases, n_cases_a, n_cases_b``: vehicle types that meet in accidents.
+
+    Counts cases that involve both types, and either at all; several persons in a vehicle and repeated
+    rows add nothing.  Rows without a case or a vehicle type are left out.
+
+    A case holds each type once, so its pairs are bounded by the number of types.  Each type is also
+    paired with itself, which counts its cases in the same pass.
+    """
+    cases = (accidents.where("case_id is not null and vehicle_type is not null")
+             .groupBy("case_id").agg(F.collect_set("vehicle_type").alias("types")))
+    pairs = F.flatten(F.transform("types", lambda a: F.transform(
+        F.filter("types", lambda b: a <= b), lambda b: F.struct(a.alias("vehicle_a"), b.alias("vehicle_b")))))
+    counted = count_by(cases.select(F.inline(pairs)), "vehicle_a", "vehicle_b", name="n_cases")
+    own = F.when(F.col("vehicle_a") == F.col("vehicle_b"), F.col("n_cases"))
+    both = counted.select("*", *[F.max(own).over(Window.partitionBy(f"vehicle_{x}")).alias(f"n_cases_{x}") for x in "ab"])
+    return sort_by_measure(both.where("vehicle_a < vehicle_b"), "n_cases", ["vehicle_a", "vehicle_b"])
+
+
+ACCIDENT_VEHICLE_CONFLICTS_SQL = """
+WITH c AS (SELECT DISTINCT case_id, vehicle_type AS v FROM accident_persons
+           WHERE case_id IS NOT NULL AND vehicle_type IS NOT NULL),
+t AS (SELECT v, count(*) AS n FROM c GROUP BY v),
+p AS (SELECT a.v AS va, b.v AS vb, count(*) AS n FROM c a JOIN c b ON a.case_id = b.case_id AND a.v < b.v
+      GROUP BY a.v, b.v)
+SELECT va AS vehicle_a, vb AS vehicle_b, p.n AS n_cases, a.n AS n_cases_a, b.n AS n_cases_b
+FROM p JOIN t a ON a.v = va JOIN t b ON b.v = vb ORDER BY n_cases DESC, vehicle_a, vehicle_b"""
+
+
 def accident_top_streets(accidents: DataFrame, n_top: int = 20) -> DataFrame:
     """``rank, street, n``: the ``n_top`` streets with the most rows."""
     ranked = top_n(count_by(accidents, "street"), by_measure_order("n", ["street"]), n_top)
