@@ -8,23 +8,20 @@ scatter widely, so a histogram takes part only from a minimum length on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from urbanpulse.llm.columns import bind
 from urbanpulse.llm.common import stored
 
-#: Common function words of four languages; one list holds them all, so that shared words weigh in each.
-COMMON_WORDS = sorted({*"""
-    and by for in is of that the to with
-    das der die ein ist mit und von
-    de des du est et la le les pour un
-    con el las los por que se una y
-""".split()})
+#: So many of a language's words, those that most of its documents hold, make up its word histogram.
+COMMON_WORDS = 25
+#: Words with a smaller usual share are compared as one: a text of a hundred words may well lack each of them.
+MIN_SHARE = 0.01
 SYMBOLS = "#*$%&|<>"
 #: Classes of visible characters, as sets for regular expressions; the rest is a class of its own.
 CLASSES = [r"a-z\p{Ll}", r"\p{Lu}", r"\p{N}", SYMBOLS, ".,;:!?'\"()-"]
 MIN_CLASS_CHARS, MIN_COMMON_WORDS = 200, 100
-MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.30, 0.24
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.30, 0.21
 #: From so many words on a language's mean histogram is stable, however large the rest of the corpus is.
 MIN_LANGUAGE_WORDS = 10_000
 WINDOW = 5
@@ -57,22 +54,42 @@ def class_counts(visible: Column) -> Column:
         *[F.char_length(F.regexp_replace(rest, f"[^{c}]+", "")) for c in CLASSES[1:]]))
 
 
-def common_counts(words: Column) -> Column:
-    """How often each of the common words occurs in ``words``."""
-    return bind(F.filter(words, lambda x: x.isin(COMMON_WORDS)), lambda hits: F.transform(
-        F.array(*map(F.lit, COMMON_WORDS)), lambda c: F.size(hits) - F.size(F.array_remove(hits, c))))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """Counts and histograms of every row of ``docs`` (``doc_id, text, lang``)."""
+def common_words(docs: DataFrame) -> DataFrame:
+    """``lang, usual_words``: hashes of the words that most documents of each language hold.
+
+    Counting documents rather than occurrences keeps texts that repeat a word from making it common.
+    Each task passes on only its own commonest words of a language.
+    """
+    held = docs.where("lang is not null").select("lang", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    counts = held.groupBy("lang", F.xxhash64("word").alias("word")).count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return (counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS)
+            .groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("usual_words")))
+
+
+def common_counts(words: Column, usual: Column) -> Column:
+    """How often each word of ``usual`` (hashes) occurs in ``words``; null if ``usual`` is."""
+    return bind(F.filter(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.array_contains(usual, h)),
+                lambda hits: F.transform(usual, lambda c: F.size(hits) - F.size(F.array_remove(hits, c))))
+
+
+def measures(docs: DataFrame, usual_words: DataFrame) -> DataFrame:
+    """Counts and histograms of every row of ``docs`` (``doc_id, text, lang``).
+
+    ``usual_words`` is what :func:`common_words` returns, one short row per language.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    words = _words(text)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return docs.select(
+    return docs.select("doc_id", "lang", "text").join(usual_words, "lang", "left").select(
         "doc_id", "lang", bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         bind(words, lambda w: F.struct(
             F.size(w).alias("n_words"), repeated_words(w).alias("n_repeat_words"),
-            common_counts(w).alias("common"), bind(F.array_join(w, ""), lambda v: F.struct(
+            common_counts(w, F.col("usual_words")).alias("common"), bind(F.array_join(w, ""), lambda v: F.struct(
                 F.char_length(v).alias("n"), class_counts(v).alias("by_class"))).alias("chars"))).alias("w"),
     ).select("doc_id", "lang", "w.n_words", F.col("w.chars.n").alias("word_chars"),
              F.get("w.chars.by_class", F.lit(CLASSES.index(SYMBOLS))).alias("n_symbols"), "n_dup_lines",
@@ -94,16 +111,23 @@ def references(measured: DataFrame) -> DataFrame:
 
     shares = measured.where("lang is not null").select("lang", "n_words", *[_shares(F.col(c)).alias(c) for c in ("classes", "common")])
     return (shares.groupBy("lang").agg(F.sum("n_words").alias("n"), usual("classes", len(CLASSES) + 1),
-                                       usual("common", len(COMMON_WORDS) + 1))
+                                       usual("common", COMMON_WORDS + 1))
             .where(F.col("n") >= MIN_LANGUAGE_WORDS).drop("n"))
 
 
 def _shares(counts: Column) -> Column:
     """A histogram that sums up to one; null if it is empty."""
-    total = F.aggregate(counts, F.lit(0), lambda a, x: a + x)
+    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
     return bind(total, lambda n: F.when(n > 0, F.transform(counts, lambda x: x / n)))
 
 
+def pooled(histogram: Column, usual: Column) -> Column:
+    """``histogram`` with all values whose usual share is small moved into one more at its end."""
+    part = lambda chosen: F.zip_with(histogram, usual, lambda x, u: F.when(chosen(u), x.cast("double")).otherwise(F.lit(0.0)))
+    return F.concat(part(lambda u: u >= MIN_SHARE),
+                    F.array(F.aggregate(part(lambda u: u < MIN_SHARE), F.lit(0.0), lambda a, x: a + x)))
+
+
 def distance(counts: Column, usual: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) from a histogram to a mean one; null if either is missing."""
     def term(a: Column, mean: Column) -> Column:
@@ -122,7 +146,7 @@ def judge(docs: DataFrame) -> DataFrame:
     Null and empty texts have no words and fail; repeated rows are judged each; other columns are
     ignored; where a text has no language, or one of too few words, only the counts decide.
     """
-    measured = stored(measures(docs), "quality-measures")
+    measured = stored(measures(docs, stored(common_words(docs), "quality-words")), "quality-measures")
     known = stored(references(measured), "quality-references")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (((F.col("word_chars") >= MIN_CLASS_CHARS) & (F.col("class_distance") > MAX_CLASS_DISTANCE))
@@ -130,5 +154,5 @@ def judge(docs: DataFrame) -> DataFrame:
     longs = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return (measured.join(known, "lang", "left").select("doc_id", *[F.col(c).cast("bigint").alias(c) for c in longs], failed.alias("base_failed"),
                             distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
-                            distance(F.col("common"), F.col("usual_common")).alias("word_distance"))
+                            distance(*[pooled(F.col(c), F.col("usual_common")) for c in ("common", "usual_common")]).alias("word_distance"))
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))))
