@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from urbanpulse.functions.time import clock_seconds, wrapped_delay_s
+from urbanpulse.functions.time import clock_seconds
 from urbanpulse.plans.arrivals import _secs_sql
 
 VEHICLE = ["station_number", "direction", "scheduled_at"]
@@ -31,13 +31,14 @@ def arrival_vehicle_log(polls: DataFrame) -> DataFrame:
 
     Rows are dealt by vehicle once, which serves both aggregates; a busy stop spreads over all tasks.
     """
-    polled_at = _later(F.col("service_date").cast("timestamp_ntz"), clock_seconds("query_time"))
-    seen = (polls.select("station_number", "direction", polled_at.alias("polled_at"),
-                         wrapped_delay_s("scheduled_time", "query_time").alias("lead_s"),
-                         wrapped_delay_s("expected_time", "scheduled_time").cast("bigint").alias("delay_s"))
-            .withColumn("scheduled_at", _later("polled_at", F.col("lead_s")))
-            .where(F.col("scheduled_at").isNotNull())
-            .select(*VEHICLE, "polled_at", "delay_s").repartition(*VEHICLE))
+    clocks = polls.select("station_number", "direction", F.col("service_date").cast("timestamp_ntz").alias("day"), *[
+        clock_seconds(f"{c}_time").alias(c) for c in ("query", "scheduled", "expected")])
+    nearest = lambda clock, other: F.pmod(F.col(clock) - F.col(other) + 43200, F.lit(86400)) - 43200
+    seen = (clocks.where("day is not null and query is not null and scheduled is not null")
+            .select("station_number", "direction",
+                    _later("day", F.col("query") + nearest("scheduled", "query")).alias("scheduled_at"),
+                    _later("day", F.col("query")).alias("polled_at"),
+                    nearest("expected", "scheduled").cast("bigint").alias("delay_s")).repartition(*VEHICLE))
     by_poll = seen.groupBy(*VEHICLE, "polled_at").agg(
         F.max("delay_s").alias("most"), F.min("delay_s").alias("least"))
     predicted_at = F.when(F.col("most").isNotNull(), F.col("polled_at"))
