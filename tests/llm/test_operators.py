@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,19 @@ def test_repeated_strings_against_brute_force(docs, empty):
     assert repeated_strings.remove_repeats(empty).count() == 0
 
 
+def test_near_duplicates_lose_no_pair_of_a_large_group(spark, monkeypatch):
+    """Twelve pairs of near copies, unlike each other, that are all candidates of one another."""
+    def one_group(batches):
+        for part in batches:
+            bands = pa.array([[1]] * part.num_rows, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("same"), bands], ["doc_id", "same", "bands"])
+
+    monkeypatch.setattr(near_duplicates, "_banded", one_group)
+    rows = [(2 * pair + edit, " ".join(f"w{pair}x{i}" for i in range(edit, 60))) for pair in range(12) for edit in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_join_copies_and_edits(docs, empty):
     found = {i: r.class_id for i, r in by_id(near_duplicates.near_duplicates(docs)).items()}
     assert found[4] == found[5] == found[6] == 4

@@ -11,9 +11,10 @@ Texts that agree on a band of components are candidates.  Within each band's gro
 tested against one leader, by the exact overlap of their multisets, which ties most groups of copies
 into one class.  Where a large group still holds several, all its texts are tested against the
 group's core: the shingles that most of a few members share.  Copies with separate edits are closer
-to it than to each other, so one test finds the class that many pairs would.  In small groups all
-pairs of different classes are tested.  So the tests grow with the texts, not with their pairs.  Two texts that are alike without being like what a large group shares also agree
-where that group does not, and meet in the smaller groups of other bands.
+to it than to each other, so one test finds the class that many pairs would.  Every other pair of
+candidates of different classes is compared too: in small groups text by text, in large ones block
+by block, where counts of shingles in a few bins bound the similarity and only pairs that may be
+alike are tested in full.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from urbanpulse.llm.common import slices, stored
@@ -34,6 +36,8 @@ BANDS, ROWS = 24, 6
 SIZE = BANDS * ROWS
 #: Members that a core is drawn from; smaller groups have none.
 CORE_MEMBERS = 9
+#: Texts of a large group that are compared in one block, and bins that bound their similarity.
+BLOCK, BINS = 1024, 512
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -154,6 +158,35 @@ def _tested_on_core(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["core", "id", "similarity"])
 
 
+def _alike_across(both: pa.Table, similarity: float) -> pa.Table:
+    """Links (``a, b``) that tie all classes of the ``left`` rows and of the others which have texts alike."""
+    (ids, roots, bags), (others, other_roots, other_bags) = (
+        (t.column("id").to_pylist(), t.column("root").to_pylist(), [bag(x) for x in t.column("text").to_pylist()])
+        for t in (both.filter(both.column("left")), both.filter(pc.invert(both.column("left")))))
+    binned, other_binned = (
+        np.array([np.bincount((h % np.uint64(BINS)).astype(np.int64), n, BINS) for h, n in b], np.int32).reshape(-1, BINS)
+        for b in (bags, other_bags))
+    totals, links, parent = other_binned.sum(axis=1), [], {}
+
+    def top(root):
+        while root in parent:
+            root = parent[root]
+        return root
+
+    for i, counts in enumerate(binned):
+        # Texts share at most the smaller count of each bin.
+        most = np.minimum(counts, other_binned).sum(axis=1)
+        most = most / np.maximum(1, counts.sum() + totals - most)
+        near = np.flatnonzero(most >= similarity)
+        for j in near[np.argsort(-most[near])].tolist():
+            a, b = top(roots[i]), top(other_roots[j])
+            if a != b and overlap(bags[i], other_bags[j]) >= similarity:
+                parent[a] = b
+                links.append((ids[i], others[j]))
+    return pa.table({"a": pa.array([a for a, _ in links], both.schema.field("id").type),
+                     "b": pa.array([b for _, b in links], both.schema.field("id").type)})
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``); a class is named by its smallest id.
 
@@ -219,6 +252,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return alike.join(alike.groupBy("core").agg(F.min("id").alias("b")), "core").where("id <> b").select(
             F.col("id").alias("a"), "b").distinct()
 
+    def across(left: DataFrame, right: DataFrame) -> DataFrame:
+        """Links between alike texts of different classes in ``left`` and ``right`` (``key, id, root``) with one key."""
+        sizes = [side.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias(n)) for side, n in ((left, "rows"), (right, "columns"))]
+        text = near.select(F.col("doc_id").alias("id"), "text")
+
+        def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+            full = side.join(sizes[0], "key").join(sizes[1], "key").join(text, "id")
+            return full.select("key", "id", "root", "text", F.lit(own == "rows").alias("left"), F.pmod(F.xxhash64("id"), own).alias(own),
+                               F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other))
+
+        blocks = dealt(left, "rows", "columns").unionByName(dealt(right, "columns", "rows"))
+        found = blocks.groupBy("key", "rows", "columns").applyInArrow(
+            lambda texts: _alike_across(texts, similarity), f"a {kind}, b {kind}")
+        return stored(found, "duplicates-links")
+
     # The groups of a cluster share their first leader, which keeps distinct pairs few.
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 31)) / (1 << 31)
     leader = F.struct(place.alias("place"), "id")
@@ -229,11 +277,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     large, small = groups.where(F.col("n") > CORE_MEMBERS), groups.where(F.col("n") <= CORE_MEMBERS)
     if not large.isEmpty():
         roots = merged(core_links(large), roots)
-        # Where few texts are like neither, they go on as a small group.
-        main = rooted(large, roots).groupBy("band").agg(F.min_by("root", leader).alias("main"))
-        rest = rooted(large, roots).join(main, "band").where("root <> main").drop("main", "n")
-        few = rest.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") <= CORE_MEMBERS)
-        small = small.unionByName(rest.join(few, "band"))
+        # The commonest class of a group is compared once with all texts that share a group with it.
+        large = stored(undecided(rooted(large, roots)), "duplicates-groups")
+        main = large.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
+            F.max_by("root", F.struct("size", "root")).alias("main"))
+        rest = stored(large.drop("n").join(main, "band").where("root <> main"), "duplicates-rest")
+        roots = merged(across(rest.select(F.col("main").alias("key"), "id", "root").distinct(),
+                              large.join(main.select(F.col("main").alias("root")).distinct(), "root", "left_semi")
+                              .select(F.col("root").alias("key"), "id", "root").distinct()), roots)
+        # The others are compared with each other; where they are few, as a small group.
+        rest = undecided(rooted(rest.drop("main"), roots))
+        sizes = rest.groupBy("band").agg(F.count("*").alias("n"))
+        rest = stored(rest.join(sizes, "band"), "duplicates-rest")
+        small = small.unionByName(rest.where(F.col("n") <= CORE_MEMBERS).select(*small.columns))
+        many = rest.where(F.col("n") > CORE_MEMBERS).select(F.col("band").alias("key"), "id", "root")
+        roots = merged(across(many, many), roots)
     # Small groups have few pairs, and all of different classes are tested.
     small = stored(undecided(rooted(small, roots)), "duplicates-groups")
     roots = merged(links(small.join(small.select("band", F.col("id").alias("b"), F.col("root").alias("b_root")), "band")
