@@ -127,3 +127,9 @@ def test_folded_streets_and_vehicle_pairs(spark):
         ("calle", 3, 2, ["CALL.", "CALLE"]),
         ("calle mayor", 3, 3, ["CALL. MAYOR", "CALLE MAYOR", "Calle  Mayor "]), ("call.mayor", 1, 1, ["CALL.MAYOR"])]
     assert [tuple(r) for r in accidents.accident_vehicle_conflicts(table).collect()] == [("bicycle", "car", 2, 2, 3)]
+
+
+def test_nearest_bike_makes_no_rows_of_station_pairs(spark):
+    found = stations.dock_nearest_bike_at_run_out(spark.createDataFrame(_random_readings(2), DOCK_READINGS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "NOT (name" not in plan and plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") <= 1

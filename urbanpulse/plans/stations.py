@@ -5,6 +5,8 @@ The ``*_SQL`` constants state each result in DuckDB SQL.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from urbanpulse.functions.text import fold_spacing_and_case
@@ -110,6 +112,28 @@ def distance_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
+def _nearest_at_instant(readings: pa.Table) -> pa.Table:
+    """For each run-out among the readings of one instant the nearest other station's reading."""
+    out = readings.column("run_out").to_numpy()
+    lon, lat = (np.radians(readings.column(c).to_numpy()) for c in ("longitude", "latitude"))
+    spot = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+    names, bikes = readings.column("name").to_pylist(), readings.column("bikes_available").to_pylist()
+    station = readings.column("name").combine_chunks().dictionary_encode().indices.to_numpy()
+    starts, stocked, found = np.flatnonzero(out), np.flatnonzero(~out), []
+    for some in np.array_split(starts, len(starts) // 256 + 1):
+        near = spot[some] @ spot[stocked].T
+        near[station[some][:, None] == station[stocked]] = -2
+        for i, row in zip(some, near):
+            # Rounding blurs a few metres here, so all that may be nearest are measured.
+            close = stocked[(row >= row.max(initial=-2) - 1e-12) & (row > -2)]
+            h = np.sin((lat[close] - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat[close]) * np.sin((lon[close] - lon[i]) / 2) ** 2
+            found.append(min(((d, names[j], -bikes[j], j) for d, j in zip(h.tolist(), close.tolist())), default=(None,) * 4)[3])
+    mine, other = readings.take(pa.array(starts)), readings.take(pa.array(found, pa.int64()))
+    return pa.table([*(mine.column(c) for c in ("ts", "name", "longitude", "latitude")),
+                     *(other.column(c) for c in ("name", "longitude", "latitude", "bikes_available"))],
+                    ["ts", "name", "lon_a", "lat_a", "nearest_name", "lon_b", "lat_b", "bikes_available"])
+
+
 def dock_nearest_bike_at_run_out(readings: DataFrame, step_s: int = STEP_S) -> DataFrame:
     """``ts, name, nearest_name, distance_m, bikes_available``: the next bike when a station runs out.
 
@@ -118,21 +142,21 @@ def dock_nearest_bike_at_run_out(readings: DataFrame, step_s: int = STEP_S) -> D
     unknown or no such station has one.
 
     A run-out meets only the stations read at its instant, of which a city has a bounded number
-    however long the feed; the best is kept in the task that compares them.
+    however long the feed.  They are compared in the task that holds the instant, so pairs of
+    stations are never rows that Spark would have to sort.
     """
-    starts = dock_run_outs_all_days(readings, step_s).select("ts", "name")
     places = readings.where(empty() & on_earth()).groupBy("name", "ts").agg(
         F.min(F.struct("longitude", "latitude")).alias("here"))
+    starts = dock_run_outs_all_days(readings, step_s).select("ts", "name").join(places, ["name", "ts"], "left").select(
+        "ts", "name", "here.longitude", "here.latitude", F.lit(0).alias("bikes_available"), F.lit(True).alias("run_out"))
     stocked = readings.where(operative() & (F.col("bikes_available") > 0) & on_earth()).select(
-        "ts", F.col("name").alias("other"), "longitude", "latitude", "bikes_available")
-    away = distance_m(F.col("here.longitude"), F.col("here.latitude"), F.col("longitude"), F.col("latitude"))
-    best = F.min(F.when(F.col("here").isNotNull() & F.col("other").isNotNull(), F.struct(
-        away.alias("distance_m"), F.col("other").alias("name"), (-F.col("bikes_available")).alias("fewer"))))
-    met = starts.join(places, ["name", "ts"], "left").alias("s").join(
-        stocked.alias("o"), (F.col("s.ts") == F.col("o.ts")) & (F.col("name") != F.col("other")), "left")
-    return (met.groupBy("s.ts", "name").agg(best.alias("best"))
-            .select("ts", "name", F.col("best.name").alias("nearest_name"), "best.distance_m",
-                    (-F.col("best.fewer")).alias("bikes_available")))
+        "ts", "name", "longitude", "latitude", "bikes_available", F.lit(False).alias("run_out"))
+    met = starts.unionByName(stocked).groupBy("ts").applyInArrow(
+        _nearest_at_instant, "ts timestamp_ntz, name string, lon_a double, lat_a double, "
+                             "nearest_name string, lon_b double, lat_b double, bikes_available int")
+    away = distance_m(*map(F.col, ("lon_a", "lat_a", "lon_b", "lat_b")))
+    return met.select("ts", "name", "nearest_name", F.when(F.col("nearest_name").isNotNull(), away).alias("distance_m"),
+                      "bikes_available")
 
 
 DOCK_NEAREST_BIKE_AT_RUN_OUT_SQL = f"""
