@@ -109,7 +109,8 @@ def test_repeated_strings_against_brute_force(docs, empty):
     assert repeated_strings.remove_repeats(empty).count() == 0
 
 
-def test_near_duplicates_lose_no_pair_of_a_large_group(spark, monkeypatch):
+@pytest.fixture()
+def pairs_in_one_group(spark, monkeypatch):
     """Twelve pairs of near copies, unlike each other, that are all candidates of one another."""
     def one_group(batches):
         for part in batches:
@@ -118,8 +119,17 @@ def test_near_duplicates_lose_no_pair_of_a_large_group(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_banded", one_group)
     rows = [(2 * pair + edit, " ".join(f"w{pair}x{i}" for i in range(edit, 60))) for pair in range(12) for edit in (0, 1)]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+    return spark.createDataFrame(rows, "doc_id bigint, text string")
+
+
+def test_near_duplicates_lose_no_pair_of_a_large_group(pairs_in_one_group):
+    found = near_duplicates.near_duplicates(pairs_in_one_group).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(24)}
+
+
+def test_pipeline_keeps_one_of_each_pair_in_a_large_group(spark, pairs_in_one_group):
+    kept = corpus_pipeline.drop_near_duplicates(spark, pairs_in_one_group, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 24, 2))
 
 
 def test_near_duplicates_join_copies_and_edits(docs, empty):
