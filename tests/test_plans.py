@@ -53,3 +53,15 @@ def test_line_numbering_does_not_shuffle_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("x\ny\n")
     text = plan(read_lines(spark, str(tmp_path)))
     assert "BroadcastExchange" in text
+
+
+def test_whole_rows_are_shuffled_before_they_are_counted_in_small_partitions(spark, monkeypatch):
+    from urbanpulse.operators import aggregates
+
+    monkeypatch.setattr(aggregates, "GATHERED_ROWS", 10)
+    rows = spark.range(95).selectExpr("id % 94 as a", "if(id % 94 < 50, null, id % 94) as b")
+    copies = aggregates.row_copies(rows)
+    text = plan(copies)
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(a#" in text and ", 10), REPARTITION_BY_NUM" in text
+    assert copies.where("copies = 2").count() == 1 and copies.count() == 94

@@ -2,7 +2,8 @@
 
 Only built-in aggregate functions are used, so Spark always plans a partial
 (map-side) aggregate before the shuffle: a hot key is combined on every
-executor first and reaches the reducer as one row per task.
+executor first and reaches the reducer as one row per task.  Whole rows are
+mostly distinct, so ``row_copies`` shuffles them before it counts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+#: Rows of one partition where equal rows are gathered, and the most partitions: up to as many,
+#: Spark writes each row straight to its partition's file and holds none in memory.
+GATHERED_ROWS, GATHERED_PARTITIONS = 250_000, 200
+
 
 def _cols(keys: Sequence[str | Column] | str) -> list:
     return [keys] if isinstance(keys, (str, Column)) else list(keys)
@@ -58,10 +63,20 @@ def argmax_by(df: DataFrame, keys, score: str, label: str) -> DataFrame:
                       (-F.col("_best.neg")).alias(score)))
 
 
+def gather_equal(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``df`` with all rows that are equal in ``cols`` in one partition.
+
+    Where most rows are distinct, combining them before the shuffle only fills memory, the more the
+    larger a task's share of the files.  The number of partitions follows the number of rows, which
+    are counted first.
+    """
+    return df.repartition(min(GATHERED_PARTITIONS, 1 + df.count() // GATHERED_ROWS), *cols)
+
+
 def row_copies(df: DataFrame, cols: Sequence[str] | None = None, name: str = "copies") -> DataFrame:
     """Distinct rows with their number of occurrences, NULL equal to NULL."""
     cols = list(cols or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    return count_by(gather_equal(df, cols), *cols, name=name)
 
 
 def approx_unique(df: DataFrame, col: str, name: str, rsd: float = 0.01) -> DataFrame:

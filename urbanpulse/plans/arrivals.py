@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from urbanpulse.functions.time import clock_seconds, file_date, wrapped_delay_s
-from urbanpulse.operators.aggregates import count_by, count_rows, row_copies, unique_values_by
+from urbanpulse.operators.aggregates import count_by, count_rows, gather_equal, row_copies, unique_values_by
 from urbanpulse.operators.filters import filter_months
 
 STOP_SERVICE_DAYS = 240101
@@ -213,8 +213,8 @@ GROUP BY station_number, CAST(split_part(scheduled_time, ':', 1) AS INTEGER)"""
 def arrival_duplicate_polls(polls: DataFrame) -> DataFrame:
     """Polls delivered more than once: ``copies`` and the number of files they came in."""
     # Both aggregates find equal polls together after this one shuffle.
-    together = polls.select(*POLL_COLUMNS, "feed_file").repartition(*POLL_COLUMNS)
-    per_file = row_copies(together, name="_c")
+    together = gather_equal(polls.select(*POLL_COLUMNS, "feed_file"), POLL_COLUMNS)
+    per_file = count_by(together, *POLL_COLUMNS, "feed_file", name="_c")
     return (per_file.groupBy(*POLL_COLUMNS)
             .agg(F.sum("_c").cast("bigint").alias("copies"),
                  F.count(F.lit(1)).alias("n_files"))

@@ -450,7 +450,7 @@ def dock_feed_quality(readings: DataFrame) -> DataFrame:
     """Per day: rows, stations, instants, repeated rows, NULL counts, out-of-service rows.
 
     Rows are first collapsed to distinct rows with their copy counts (one
-    shuffle, combined map-side); every daily figure is then an aggregate of
+    shuffle); every daily figure is then an aggregate of
     that smaller table.
     """
     copies = row_copies(readings.select(*READING_COLUMNS), name="_c")
