@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from urbanpulse.llm import (cross_entropy, hashing, imatch, near_duplicates, packing, pieces, quality_neighbours, quality_rules,
                             repeated_strings, token_counts, warc)
+from urbanpulse.session import session_conf
 
 SCHEMA = "doc_id bigint, text string, lang string, word string, ids string, n int"
 rng = random.Random(5)
@@ -355,3 +356,14 @@ def test_the_pipeline_learns_from_documents_dropped_before(spark, tmp_path):
     kept = set(by_id(corpus_pipeline.keep_good(spark, docs, f"{tmp_path}/some")))
     assert kept == set(range(20))
     assert corpus_pipeline.keep_good(spark, docs, f"{tmp_path}/none").count() == 21
+
+
+def test_target_documents_are_marked_without_moving_texts(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "concat('word ', id) as text")
+    target = docs.where("doc_id % 3 = 0")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "40000"}):
+        marked = cross_entropy._marked(cross_entropy._chunked(docs), target)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        n = marked.selectExpr("sum(bitmap_count(aimed))").first()[0]
+    assert n == 6667
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

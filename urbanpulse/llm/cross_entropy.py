@@ -26,6 +26,8 @@ from urbanpulse.llm.hashing import BASE, mix, word_hashes
 PAIR_WEIGHT = 0.7
 #: Bytes of text in a chunk, and bytes of text whose words and pairs share a bucket, about.
 CHUNK_BYTES, BUCKET_BYTES = 1 << 24, 1 << 24
+#: Rows in a chunk at most: the bits that Spark's bitmaps have.
+CHUNK_ROWS = 1 << 15
 
 
 def _codes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,31 +49,47 @@ def unpacked(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
-def _chunked(marked: DataFrame) -> DataFrame:
-    """``chunk, size, texts``: rows of ``marked`` packed together, many to a chunk."""
+def _chunked(docs: DataFrame) -> DataFrame:
+    """``chunk, size, ids, texts``: rows of ``docs`` (``doc_id, text``) packed together, many to a chunk."""
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, n = [], 0, 0
 
         def out() -> pa.RecordBatch:
             target = io.BytesIO()
             with pa.ipc.new_stream(target, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 for part in held:
                     stream.write_batch(part)
+            ids = pa.concat_arrays([part.column("doc_id") for part in held])
             return pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().int >> 65]), pa.array([size]), pa.array([target.getvalue()], pa.binary())],
-                ["chunk", "size", "texts"])
+                [pa.array([uuid.uuid4().int >> 65]), pa.array([size]),
+                 pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), ids), pa.array([target.getvalue()], pa.binary())],
+                ["chunk", "size", "ids", "texts"])
 
         for part in slices(batches, 64):
+            if held and (size > CHUNK_BYTES or n + len(part) > CHUNK_ROWS):
+                yield out()
+                held, size, n = [], 0, 0
             held.append(part)
             size += part.column("text").nbytes
-            if size > CHUNK_BYTES:
-                yield out()
-                held, size = [], 0
+            n += len(part)
         if held:
             yield out()
 
     # Chunk numbers are random, so they are written before anything refers to them.
-    return stored(marked.mapInArrow(deal, "chunk bigint, size bigint, texts binary"), "bigram-chunks")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(
+        deal, f"chunk bigint, size bigint, ids array<{kind}>, texts binary"), "bigram-chunks")
+
+
+def _marked(chunks: DataFrame, target: DataFrame) -> DataFrame:
+    """``chunk, texts, aimed``: ``aimed`` has a bit for each of the chunk's rows, set for target documents.
+
+    Only ids are matched with ids; a bit per document is little enough to bring to the texts.
+    """
+    rows = chunks.select("chunk", F.posexplode("ids").alias("place", "doc_id"))
+    aimed = rows.join(target.select("doc_id").distinct(), "doc_id", "left_semi").groupBy("chunk").agg(
+        F.bitmap_construct_agg(F.col("place").cast("bigint")).alias("aimed"))
+    return chunks.select("chunk", "texts").join(stored(aimed, "bigram-targets"), "chunk", "left")
 
 
 def _read(texts: bytes) -> tuple[pa.Table, np.ndarray, np.ndarray]:
@@ -94,16 +112,14 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
     nats.  Texts without words, null ones too, have null losses.  Repeated rows count and are scored
     each; without target documents both models still give finite losses.
     """
-    marked = docs.select("doc_id", "text").join(
-        target.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    chunks = _chunked(marked)
+    chunks = _chunked(docs)
     n_buckets = 1 + (chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, texts in ((c, t.as_py()) for b in batches for c, t in zip(b.column("chunk"), b.column("texts"))):
-            rows, codes, sizes = _read(texts)
-            aimed = np.repeat(rows.column("is_target").to_numpy(), sizes)
+        for chunk, texts, bits in (row for b in batches for row in zip(*(b.column(c) for c in ("chunk", "texts", "aimed")))):
+            _, codes, sizes = _read(texts.as_py())
+            bits = np.frombuffer(bits.as_py() or bytes(CHUNK_ROWS // 8), np.uint8)
+            aimed = np.repeat(np.unpackbits(bits, count=len(sizes), bitorder="little").astype(bool), sizes)
             codes, place, n = np.unique(codes, return_inverse=True, return_counts=True)
             of_target = np.bincount(place[aimed], minlength=len(codes))
             edges = _edges(codes, n_buckets)
@@ -130,7 +146,7 @@ def score(docs: DataFrame, target: DataFrame) -> DataFrame:
                          "target": pa.array([*found[0], None], pa.binary()), "background": pa.array([*found[1], None], pa.binary()),
                          "sums": pa.array([None] * len(asked) + [[*sums, int(words.sum())]], pa.list_(pa.int64()))})
 
-    answers = stored(chunks.select("chunk", "texts").mapInArrow(
+    answers = stored(_marked(chunks, target).mapInArrow(
         ask, "chunk bigint, bucket bigint, codes binary, target binary, background binary").groupBy("bucket").applyInArrow(
         add_up, "chunk bigint, bucket bigint, target binary, background binary, sums array<bigint>"), "bigram-counts")
     sums = answers.where("chunk is null").agg(*[F.coalesce(F.sum(F.col("sums")[i]), F.lit(0)) for i in range(3)]).first()
