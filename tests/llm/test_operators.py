@@ -367,3 +367,11 @@ def test_target_documents_are_marked_without_moving_texts(spark):
         n = marked.selectExpr("sum(bitmap_count(aimed))").first()[0]
     assert n == 6667
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_bitmaps_keep_wanted_texts_and_few_others(spark):
+    texts = spark.range(40_000).selectExpr("id as doc_id", "'text' as text")
+    wanted = texts.where("doc_id % 10 = 0").select("doc_id")
+    kept = near_duplicates.likely_among(texts, wanted)
+    assert kept.join(wanted, "doc_id", "left_semi").count() == 4_000
+    assert kept.count() < 10_000

@@ -187,6 +187,21 @@ def _alike_across(both: pa.Table, similarity: float) -> pa.Table:
                      "b": pa.array([b for _, b in links], both.schema.field("id").type)})
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``doc_id`` is in ``ids``, and about one in nine of the others.
+
+    Ids set bits of bitmaps, eight times as many as there are ids.  These are small enough to bring to
+    the rows, so that an exact join after it moves few rows in vain.
+    """
+    bits, size = 8 * ids.count() + 1, 1 << 15
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    maps = stored(ids.groupBy(F.floor(bit / size).alias("_map")).agg(F.bitmap_construct_agg(bit % size).alias("_bits")),
+                  "duplicates-bitmaps")
+    byte = F.conv(F.hex(F.expr("substring(_bits, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (rows.withColumn("_map", F.floor(bit / size)).withColumn("_bit", bit % size).join(maps, "_map")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0).select(*rows.columns))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs`` (``doc_id, text``); a class is named by its smallest id.
 
@@ -204,8 +219,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.explode("bands").alias("band")))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     groups = stored(rows.join(shared, "band").withColumn("root", F.col("id")), "duplicates-groups")
-    wanted = groups.select(F.col("id").alias("doc_id")).distinct()
-    near = stored(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "duplicates-texts")
+    wanted = stored(groups.select(F.col("id").alias("doc_id")).distinct(), "duplicates-wanted")
+    near = stored(likely_among(texts, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "duplicates-texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those pairs (``id, b``) whose texts are alike."""
