@@ -8,13 +8,9 @@ Rejected lines go to a quarantine through a stream of their own with Spark's fil
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from urbanpulse.plans.arrivals import ahead, behind, wait_ms
 from urbanpulse.schemas import ARRIVAL_FEED_FIELDS
@@ -24,6 +20,9 @@ STOP_REPORT = ("station_number bigint, n_polls bigint, n_days bigint, ahead bigi
                "n_no_prediction bigint, avg_wait_ms double")
 DOCK_BOARD = ("name string, ts timestamp_ntz, status int, bikes_available int, docks_available int, "
               "empty_since timestamp_ntz")
+# What the stream of the dock board keeps: one row per station and day.
+DOCK_DAYS = ("name string, day date, latest struct<ts: timestamp_ntz, status: bigint, bikes: bigint, docks: bigint>, "
+             "other timestamp_ntz, first_empty timestamp_ntz")
 
 
 def _parsed(lines: DataFrame, parse) -> IngestResult:
@@ -39,8 +38,8 @@ def write_updates(updates: DataFrame, folder: str, checkpoint: str) -> DataStrea
     return updates.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
-def read_newest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The newest row of each key, the first column of ``schema``; empty before the first trigger."""
+def _newest(spark: SparkSession, folder: str, schema: str, n_keys: int) -> DataFrame:
+    """The newest row for each value of the first ``n_keys`` columns; empty before the first trigger."""
     declared = T.StructType.fromDDL(schema)
     try:
         updates = spark.read.schema(T.StructType([*declared.fields, T.StructField("batch_id", T.LongType())])).parquet(folder)
@@ -49,7 +48,14 @@ def read_newest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             raise
         return spark.createDataFrame([], declared)
     row = F.struct(*declared.names)
-    return updates.groupBy(declared.names[0]).agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+    return updates.groupBy(*declared.names[:n_keys]).agg(F.max_by(row, "batch_id").alias("row")).select("row.*")
+
+
+def read_newest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The report as of the last trigger, one row per key, the first column of ``schema``."""
+    if schema == DOCK_BOARD:
+        return _board(_newest(spark, folder, DOCK_DAYS, n_keys=2))
+    return _newest(spark, folder, schema, n_keys=1)
 
 
 def write_rejected(lines: DataFrame, parse, folder: str, checkpoint: str) -> DataStreamWriter:
@@ -73,39 +79,34 @@ def arrival_live_stop_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("expected_time").isNull()).alias("n_no_prediction"), F.avg(wait_ms()).alias("avg_wait_ms"))
 
 
-def _station(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new readings of one station into its state: latest reading, last one with bikes, empty instants since."""
-    latest, other, empties = (list(state.get[:4]), state.get[4], state.get[5].split(",")) if state.exists else (None, "", [])
-    empties = set(filter(None, empties))
-    columns = ["ts", "status", "bikes_available", "docks_available"]
-    for part in parts:
-        first = part.sort_values(columns, ascending=[False, True, True, True]).iloc[0]
-        new = [first["ts"], *(int(first[c]) for c in columns[1:])]
-        if latest is None or new[0] > latest[0] or (new[0] == latest[0] and new[1:] < latest[1:]):
-            latest = new
-        empty = (part["status"] == 0) & (part["bikes_available"] == 0)
-        other = max([other, *part["ts"][~empty]])
-        empties.update(part["ts"][empty])
-    # A late reading with bikes ends the run of empty ones before it, so all later instants are kept.
-    empties = {ts for ts in empties if ts > other}
-    state.update((*latest, other, ",".join(sorted(empties))))
-    yield pd.DataFrame([[key[0], *latest, min(empties, default=None)]],
-                       columns=["name", *columns, "empty_since"])
-
-
 def dock_live_board(lines: DataFrame) -> DataFrame:
-    """The latest state of every station from a stream of dock-status ``lines`` (``source_file, line``).
+    """Every station's days from a stream of dock-status ``lines`` (``source_file, line``), for the live board.
 
-    Of several readings at a station's latest instant the smallest counts, by status, bikes and free
-    docks.  ``empty_since`` is the first instant from which on all its readings are operative and
-    without bikes.  Readings may come late and repeatedly.  The state holds a station's latest reading
-    and its empty instants since it last had bikes.
+    :func:`read_newest` makes the board of them: the latest state of every station, and ``empty_since``,
+    the first instant from which on all its readings are operative and without bikes.  Of several readings
+    at a station's latest instant the smallest counts, by status, bikes and free docks.  Readings may come
+    late and repeatedly.  The state holds a day's latest reading, its last one that is not empty and its
+    empty instants, so a trigger costs no more for a long history; that needs a state store on disk (RocksDB).
     """
-    readings = _parsed(lines, ingest_dock_feed).rows.select(
-        "name", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("ts"), "status", "bikes_available", "docks_available")
-    text = "ts string, status int, bikes_available int, docks_available int"
-    board = readings.groupBy("name").applyInPandasWithState(
-        _station, f"name string, {text}, empty_since string", f"{text}, other string, empties string", "update",
-        GroupStateTimeout.NoTimeout)
-    return board.select("name", F.col("ts").cast("timestamp_ntz"), "status", "bikes_available", "docks_available",
-                        F.col("empty_since").cast("timestamp_ntz"))
+    # Rejected lines have no name and form one group, which the board leaves out: filtering them
+    # here would parse every line twice.
+    readings = _parsed(lines, ingest_dock_feed).checked
+    empty = (F.col("status") == 0) & (F.col("bikes_available") == 0)
+    smallest_first = [(-F.col(c).cast("bigint")).alias(n) for c, n in
+                      (("status", "status"), ("bikes_available", "bikes"), ("docks_available", "docks"))]
+    days = readings.groupBy("name", F.to_date("ts").alias("day")).agg(
+        F.max(F.struct("ts", *smallest_first)).alias("latest"), F.max(F.when(~empty, F.col("ts"))).alias("other"),
+        F.collect_set(F.when(empty, F.col("ts"))).alias("empties"))
+    since = F.filter("empties", lambda ts: F.col("other").isNull() | (ts > F.col("other")))
+    return days.select("name", "day", "latest", "other", F.array_min(since).alias("first_empty"))
+
+
+def _board(days: DataFrame) -> DataFrame:
+    """One row per station from its days; empty instants count from the last reading of any day that is not empty."""
+    stations = days.where("name IS NOT NULL").groupBy("name").agg(
+        F.max("latest").alias("latest"), F.max("other").alias("other"), F.collect_list("first_empty").alias("empties"))
+    since = F.filter("empties", lambda ts: F.col("other").isNull() | (ts > F.col("other")))
+    return stations.select(
+        "name", "latest.ts", *[(-F.col(f"latest.{n}")).cast("int").alias(c) for n, c in
+                               (("status", "status"), ("bikes", "bikes_available"), ("docks", "docks_available"))],
+        F.array_min(since).alias("empty_since"))
